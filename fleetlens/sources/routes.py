@@ -52,6 +52,6 @@ def parse_route_responses(responses: DataFrame) -> DataFrame:
                     F.when(has_route, first.distance).alias("distance_m"),
                     F.when(has_route, first.duration).alias("route_s"),
                     F.when(has_route, first.geometry.coordinates).alias("geometry"),
-                    F.when(has_route, F.transform(F.col("_b.waypoints"), lambda w: w.name)).alias("waypoint_names"))
+                    F.when(has_route, F.transform(F.col("_b.waypoints"), lambda w: w["name"])).alias("waypoint_names"))
             .withColumnsRenamed({"_elat": "end_lat", "_elon": "end_lon"})
             .select(*ROUTE_COLUMNS))
