@@ -10,6 +10,7 @@ from fleetlens.config import Settings
 from fleetlens.operators import segments as seg
 from fleetlens.operators import trips as tr
 from fleetlens.sources.routes import parse_route_responses
+from fleetlens.session import checkpoint_root
 from fleetlens.sources.tables import read_table
 
 SECRET_CONF = "fleetlens.pseudonym.secret"
@@ -45,6 +46,16 @@ def public_trips(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "public_trips").dropDuplicates(["trip_id"])
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used where one input feeds several jobs (bounds, spine and counts), so the
+    upstream shuffles run once and a lost executor does not recompute them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def secret(spark: SparkSession) -> str:
     """The pseudonym salt: the session setting, or a fresh random value."""
     value = spark.conf.get(SECRET_CONF, None)

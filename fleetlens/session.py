@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "fleetlens", shuffle_partitions: int = 8,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None, driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
     Adaptive execution stays on so joins against dimension tables become broadcasts
@@ -18,6 +18,7 @@ def build_session(master: str = "local[*]", app: str = "fleetlens", shuffle_part
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
