@@ -195,3 +195,21 @@ def zone_parked_availability(spark: SparkSession, root: str) -> DataFrame:
     counts = (active.select("k", "zone_id", "provider_id", "vehicle_id").distinct()
               .groupBy("k", "zone_id").agg(F.count(F.lit(1)).alias("n_vehicles")))
     return counts.select(occ.tick_ts(t0, F.col("k"), occ.HOUR_US).alias("tick_ts"), "zone_id", "n_vehicles")
+
+
+def zone_layer_job(spark: SparkSession, root: str, target: str, endpoint: str = "start") -> str:
+    """Write the zone start (or end) layer as a GeoJSON FeatureCollection."""
+    from fleetlens.sources import files
+    layer = zone_start_layer(spark, root) if endpoint == "start" else zone_end_layer(spark, root)
+    files.write_geojson(files.geojson_features(layer, files.zone_geometry(),
+                                               ["zone_id", "gml_id", "zone_name", "district", "n_trips"]), target)
+    return target
+
+
+def stop_layer_job(spark: SparkSession, root: str, target: str) -> str:
+    """Write the stop start layer as a GeoJSON FeatureCollection of points."""
+    from fleetlens.sources import files
+    layer = stop_start_layer(spark, root)
+    files.write_geojson(files.geojson_features(layer, files.point_geometry(), ["stop_id", "stop_name", "n_starts"]),
+                        target)
+    return target
