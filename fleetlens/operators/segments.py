@@ -22,11 +22,14 @@ SEGMENT_COLUMNS = ["obs_id", "vehicle_id", "provider_id", "start_ts", "end_ts",
                    "start_lat", "start_lon", "end_lat", "end_lon", "mode"]
 
 
-def build_segments(obs: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Pair each sighting with the same vehicle's next one; the last has none."""
-    n = with_neighbors(obs, KEY, ORDER, ["lat", "lon"], chunk_hours=settings.chunk_hours, prev=None)
+def build_segments(obs: DataFrame, settings: Settings = Settings(), extra_key: tuple[str, ...] = ()) -> DataFrame:
+    """Pair each sighting with the same vehicle's next one; the last has none.
+
+    ``extra_key`` splits histories further (for example by export day).
+    """
+    n = with_neighbors(obs, [*KEY, *extra_key], ORDER, ["lat", "lon"], chunk_hours=settings.chunk_hours, prev=None)
     return (n.filter(F.col("_next").isNotNull())
-            .select("obs_id", "vehicle_id", "provider_id",
+            .select("obs_id", "vehicle_id", "provider_id", *extra_key,
                     F.col("ts").alias("start_ts"), F.col("_next.ts").alias("end_ts"),
                     F.col("lat").alias("start_lat"), F.col("lon").alias("start_lon"),
                     F.col("_next.lat").alias("end_lat"), F.col("_next.lon").alias("end_lon")))
@@ -79,7 +82,7 @@ def previous_day(obs: DataFrame, as_of: datetime) -> DataFrame:
     return obs.filter((F.col("ts") > lo) & (F.col("ts") < hi))
 
 
-def export_segments(day_rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def export_segments(day_rows: DataFrame, settings: Settings = Settings(), extra_key: tuple[str, ...] = ()) -> DataFrame:
     """Segments of the daily export over an already sliced set of rows.
 
     Axes are repaired first (latitude below 15 means swapped), then rows are
@@ -91,9 +94,9 @@ def export_segments(day_rows: DataFrame, settings: Settings = Settings()) -> Dat
         "lat": F.when(swapped, F.col("lon")).otherwise(F.col("lat")),
         "lon": F.when(swapped, F.col("lat")).otherwise(F.col("lon")),
     })
-    segs = classify_segments(build_segments(fixed, settings), "exact", settings)
+    segs = classify_segments(build_segments(fixed, settings, extra_key), "exact", settings)
     return (segs.filter(in_box(("start", "end"), settings.export_box))
-            .select("obs_id", "provider_id", "start_ts", "end_ts", "start_lat", "start_lon",
+            .select(*extra_key, "obs_id", "provider_id", "start_ts", "end_ts", "start_lat", "start_lon",
                     "end_lat", "end_lon", "mode",
                     seconds_between("start_ts", "end_ts").alias("duration_s")))
 
