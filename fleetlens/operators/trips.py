@@ -28,24 +28,22 @@ def attach_routes(segments: DataFrame, routes: DataFrame, profile: str = "bike")
     """Add road distance and time to trips; parked segments keep NULLs.
 
     Trips without a stored route get the great-circle distance, marked in
-    ``distance_source``. Only trips take part in the join, and the route side is
-    reduced to one row per endpoint pair first; adaptive execution splits a hot
-    endpoint pair if one exists.
+    ``distance_source``. The route side is reduced to one row per endpoint pair
+    and tagged ``mode = 'trip'``, so one left join on endpoints and mode enriches
+    trips only while parked rows pass through unmatched (still spread over
+    partitions by their endpoints; adaptive execution splits a hot pair).
     """
-    best = latest_routes(routes, profile)
-    trips = segments.filter(F.col("mode") == "trip").join(best, on=ENDPOINTS, how="left")
-    routed_trips = trips.select(
+    best = latest_routes(routes, profile).withColumn("mode", F.lit("trip"))
+    j = segments.join(best, on=[*ENDPOINTS, "mode"], how="left")
+    is_trip = F.col("mode") == "trip"
+    return j.select(
         *SEGMENT_COLUMNS,
-        F.coalesce(F.col("r_distance_m"), haversine_m("start_lat", "start_lon", "end_lat", "end_lon")).alias("distance_m"),
+        F.when(is_trip, F.coalesce(F.col("r_distance_m"),
+                                   haversine_m("start_lat", "start_lon", "end_lat", "end_lon"))).alias("distance_m"),
         F.col("r_route_s").alias("route_s"),
         F.col("r_geometry").alias("geometry"),
-        F.when(F.col("r_distance_m").isNotNull(), "route").otherwise("great_circle").alias("distance_source"))
-    parked = segments.filter(F.col("mode").isNull() | (F.col("mode") != "trip")).select(
-        *SEGMENT_COLUMNS,
-        F.lit(None).cast("double").alias("distance_m"), F.lit(None).cast("double").alias("route_s"),
-        F.lit(None).cast("array<array<double>>").alias("geometry"),
-        F.lit(None).cast("string").alias("distance_source"))
-    return routed_trips.unionByName(parked)
+        F.when(is_trip, F.when(F.col("r_distance_m").isNotNull(), "route").otherwise("great_circle"))
+        .alias("distance_source"))
 
 
 def trip_metrics(df: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.calendar import micros_between
 from fleetlens.functions.summary import median
 from fleetlens.operators import occupancy as occ
+from fleetlens.operators import trips as tr
 from fleetlens.plans import stages
 
 
@@ -20,19 +21,25 @@ def median_available_fleet_of(daily: DataFrame) -> DataFrame:
     return daily.groupBy("provider_id").agg(median("n_vehicles").alias("median_vehicles"))
 
 
-def daily_available_fleet(spark: SparkSession, root: str) -> DataFrame:
+def _routed(spark, root):
+    """The routed stage, written once so fleet, trips and ticks all read it."""
+    return stages.materialize(stages.routed(spark, root))
+
+
+def daily_available_fleet(spark: SparkSession, root: str, routed: DataFrame | None = None) -> DataFrame:
     """Distinct vehicles in any mode at daily instants (closed end), per provider and total."""
-    return daily_available_fleet_of(stages.materialize(stages.available(spark, root)))
+    routed = routed if routed is not None else _routed(spark, root)
+    return daily_available_fleet_of(tr.without_long_trips(routed))
 
 
-def median_available_fleet(spark: SparkSession, root: str) -> DataFrame:
+def median_available_fleet(spark: SparkSession, root: str, routed: DataFrame | None = None) -> DataFrame:
     """Median daily available fleet per provider and in total: the utilisation denominator."""
-    return median_available_fleet_of(daily_available_fleet(spark, root))
+    return median_available_fleet_of(daily_available_fleet(spark, root, routed))
 
 
 def hourly_parked_vehicles(spark: SparkSession, root: str) -> DataFrame:
     """Parked, rentable vehicles at hourly instants (open end) with calendar keys."""
-    avail = stages.materialize(stages.available(spark, root))
+    avail = tr.without_long_trips(_routed(spark, root))
     parked = avail.filter(F.col("mode") == "accessible")
     out = occ.fleet_at_ticks(parked, occ.HOUR_US, closed_end=False, bounds_from=avail)
     out = out.select("tick_ts", "provider_id", F.col("n").alias("n_vehicles"))
@@ -41,9 +48,10 @@ def hourly_parked_vehicles(spark: SparkSession, root: str) -> DataFrame:
 
 def utilization_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of the median available fleet on a clean trip at each hourly instant."""
-    trips = stages.materialize(stages.clean(spark, root))
+    routed = _routed(spark, root)
+    trips = stages.materialize(tr.clean_trips(routed))
     in_use = occ.fleet_at_ticks(trips, occ.HOUR_US, closed_end=False)
-    med = median_available_fleet(spark, root).withColumnRenamed("provider_id", "_p")
+    med = median_available_fleet(spark, root, routed).withColumnRenamed("provider_id", "_p")
     return (in_use.join(med, in_use["provider_id"].eqNullSafe(med["_p"]), "left")
             .select("tick_ts", "provider_id", F.hour("tick_ts").alias("dhour"),
                     F.col("n").alias("n_in_use"), F.col("median_vehicles").alias("fleet_median"),
@@ -70,11 +78,12 @@ def concurrency_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_used_share(spark: SparkSession, root: str) -> DataFrame:
     """Median vehicles used per day over the median available fleet (total)."""
-    trips = stages.clean(spark, root)
+    routed = _routed(spark, root)
+    trips = tr.clean_trips(routed)
     used = (trips.select(F.to_date("start_ts").alias("day"), "provider_id", "vehicle_id").distinct()
             .groupBy("day").agg(F.count(F.lit(1)).alias("used")))
     med_used = used.agg(median("used").alias("median_used"))
-    fleet = median_available_fleet(spark, root).filter(F.col("provider_id").isNull()) \
+    fleet = median_available_fleet(spark, root, routed).filter(F.col("provider_id").isNull()) \
         .select(F.col("median_vehicles").alias("fleet_median"))
     fleet_median = fleet.agg(F.max("fleet_median")).scalar()
     return med_used.select("median_used", fleet_median.alias("fleet_median"),
