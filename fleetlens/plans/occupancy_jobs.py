@@ -97,9 +97,10 @@ def daily_utilization_rate(spark: SparkSession, root: str) -> DataFrame:
     falls on the tick's calendar date (per provider and in total); ticks on days
     without a daily instant get a NULL rate.
     """
-    trips = stages.materialize(stages.clean(spark, root))
+    routed = _routed(spark, root)
+    trips = stages.materialize(tr.clean_trips(routed))
     in_use = occ.fleet_at_ticks(trips, occ.HOUR_US, closed_end=False)
-    daily = daily_available_fleet(spark, root).select(
+    daily = daily_available_fleet(spark, root, routed).select(
         F.to_date("tick_ts").alias("day"), F.col("provider_id").alias("_p"), F.col("n_vehicles").alias("day_fleet"))
     j = in_use.join(daily, (F.to_date(in_use["tick_ts"]) == daily["day"]) & in_use["provider_id"].eqNullSafe(daily["_p"]), "left")
     return j.select("tick_ts", "provider_id", F.hour("tick_ts").alias("dhour"), F.col("n").alias("n_in_use"),

@@ -75,12 +75,14 @@ def _integer_text(raw: Column) -> Column:
 def _items(parsed: DataFrame, array: Column, raw_id: Column, lat: Column, lon: Column,
            integer_id: bool, zero_or_empty_bad: bool, ok: Column | None = None) -> DataFrame:
     """Flatten the items of each parsed payload into candidate rows with a reason."""
-    base = parsed.withColumn("_ok", F.col("_j").isNotNull() & (ok if ok is not None else F.lit(True)))
+    valid = F.try_parse_json("body").isNotNull()
+    base = parsed.withColumn("_ok", valid & (ok if ok is not None else F.lit(True))) \
+        .withColumn("_why", F.when(~valid, "unparseable_body").otherwise("error_response"))
     bad_body = base.filter(~F.col("_ok")).select(
         "payload_id", "provider_id", "feed", F.col("fetched_at").alias("ts"), F.lit(None).cast("int").alias("pos"),
         F.lit(None).cast("string").alias("raw_id"), F.lit(None).cast("string").alias("vehicle_id"),
         F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lon"),
-        F.lit("unparseable_body").alias("reason"))
+        F.col("_why").alias("reason"))
     items = base.filter("_ok").select("payload_id", "provider_id", "feed", F.col("fetched_at").alias("ts"),
                                       F.posexplode(array).alias("pos", "_it"))
     rid = raw_id
@@ -118,7 +120,7 @@ def vehicle_items(payloads: DataFrame) -> DataFrame:
 
 def station_listings(payloads: DataFrame) -> DataFrame:
     """Station items of ``station_information`` payloads with a ``reason`` (NULL when acceptable)."""
-    p = _parse(payloads, "station_information", GBFS_STATIONS).filter(F.col("_j").isNotNull())
+    p = _parse(payloads, "station_information", GBFS_STATIONS).filter(F.try_parse_json("body").isNotNull())
     items = p.select("payload_id", F.col("fetched_at").alias("listed_at"),
                      F.posexplode("_j.data.stations").alias("pos", "_it"))
     it = F.col("_it")
