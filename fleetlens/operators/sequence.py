@@ -3,12 +3,12 @@
 A plain ``lag``/``lead`` over ``Window.partitionBy(vehicle)`` puts a vehicle's
 whole history in one task. Feeds report placeholder ids (depot bikes under one
 id), so a single key can hold a large share of all rows. We therefore window
-over ``(vehicle, chunk)``, where a chunk is a fixed span of wall-clock hours,
-and repair the chunk edges from a per-chunk summary: the first row of a chunk
-takes the last row of the vehicle's previous non-empty chunk as its predecessor,
-and the last row takes the first row of the next chunk as its successor. The
-summary has one row per vehicle-chunk, so its own window is small, and the
-join back is co-partitioned with the row window on ``(vehicle, chunk)``.
+over ``(vehicle, chunk)``, where a chunk is a fixed span of wall-clock hours.
+Only the first and last row of each chunk can miss a neighbour; those boundary
+rows (at most two per vehicle and chunk) are windowed again over the vehicle
+alone, where the row before a chunk's first row is the previous chunk's last
+row and the row after a chunk's last row is the next chunk's first row. No
+join is needed, and the second window only sees boundary rows.
 """
 
 from __future__ import annotations
@@ -32,19 +32,18 @@ def with_neighbors(df: DataFrame, key: list[str], order: list[str], carry: list[
     fields = list(dict.fromkeys(order + carry))
     row = F.struct(*[F.col(c) for c in fields])
     rows = df.withColumn(CHUNK, F.floor(day_hour_index(ts) / F.lit(chunk_hours)))
-    edges = rows.groupBy(*key, CHUNK).agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
-    wk = Window.partitionBy(*key).orderBy(CHUNK)
-    edge_cols = [*key, CHUNK]
-    if prev:
-        edge_cols.append(F.lag("_last").over(wk).alias("_prev_edge"))
-    if next:
-        edge_cols.append(F.lead("_first").over(wk).alias("_next_edge"))
-    edges = edges.select(*edge_cols)
-    joined = rows.join(edges, on=[*key, CHUNK], how="inner")
     w = Window.partitionBy(*key, CHUNK).orderBy(*order)
-    out = joined
-    if prev:
-        out = out.withColumn(prev, F.coalesce(F.lag(row).over(w), F.col("_prev_edge")))
-    if next:
-        out = out.withColumn(next, F.coalesce(F.lead(row).over(w), F.col("_next_edge")))
-    return out.drop(CHUNK, "_prev_edge", "_next_edge")
+    p = prev or "_p_tmp"
+    n = next or "_n_tmp"
+    x = rows.withColumn(p, F.lag(row).over(w)).withColumn(n, F.lead(row).over(w))
+    edge = F.col(p).isNull() | F.col(n).isNull()
+    inner = x.filter(~edge)
+    wk = Window.partitionBy(*key).orderBy(*order)
+    fixed = x.filter(edge).withColumn(p, F.coalesce(F.col(p), F.lag(row).over(wk))) \
+        .withColumn(n, F.coalesce(F.col(n), F.lead(row).over(wk)))
+    out = inner.unionByName(fixed).drop(CHUNK)
+    if not prev:
+        out = out.drop(p)
+    if not next:
+        out = out.drop(n)
+    return out
