@@ -183,7 +183,7 @@ def endpoint_density(spark: SparkSession, root: str) -> DataFrame:
 def zone_parked_availability(spark: SparkSession, root: str) -> DataFrame:
     """Parked, rentable vehicles per planning area at hourly instants."""
     from fleetlens.operators import occupancy as occ
-    avail = stages.materialize(stages.available(spark, root))
+    avail = stages.available(spark, root)
     parked = avail.filter(F.col("mode") == "accessible")
     located = sp.assign_zone(parked, _zones(spark, root), "start_lat", "start_lon", "inner")
     t0, t_stop = occ.spine_bounds(avail)

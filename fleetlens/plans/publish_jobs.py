@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.operators import trips as tr
 from fleetlens.plans import stages
@@ -29,11 +28,11 @@ def publish_raw_trips_job(spark: SparkSession, root: str, target: str) -> str:
 def publish_clean_trips_job(spark: SparkSession, root: str, target_dir: str) -> dict[str, str]:
     """Write the routed stage, the clean-trip stage and the public file as CSV.
 
-    The routed stage is materialised once and both later stages read it, so the
-    expensive segment inference and route join run a single time.
+    The routed and clean stages are the stored stages, so the expensive segment
+    inference and route join run a single time.
     """
-    routed = stages.materialize(stages.routed(spark, root))
-    clean = tr.clean_trips(routed)
+    routed = stages.routed(spark, root)
+    clean = stages.clean(spark, root)
     public = tr.public_order(tr.pseudonymize_clean(clean, stages.secret(spark)))
     out = {"routed": f"{target_dir}/routed", "clean": f"{target_dir}/clean", "public": f"{target_dir}/public"}
     files.write_stage_csv(routed, out["routed"])
