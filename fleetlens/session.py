@@ -36,13 +36,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and stream checkpoints below it. A cluster must
-    name a shared (distributed) folder there; a local session without the setting
-    gets a fresh folder under the system temporary directory.
+    name a shared (distributed) folder there, and a cluster session without it is
+    an error; only a local-mode session falls back to a fresh temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="fleetlens-ckpt-")
