@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.calendar import calendar_keys, hour_floor, seconds_between
-from fleetlens.functions.summary import median, summarize, summarize_scopes
+from fleetlens.functions.summary import median, ranked_quantiles, summarize, summarize_ranked, summarize_scopes
 
 KEY = ["provider_id", "vehicle_id"]
 
@@ -69,19 +69,19 @@ def daily_distance_summary(trips: DataFrame) -> DataFrame:
 
 def distance_summary(trips: DataFrame, private_provider: int = 2) -> DataFrame:
     scopes = provider_scopes(extra=[(f"without_{private_provider}", F.col("provider_id") != private_provider)])
-    return summarize_scopes(trips, "distance_m", scopes)
+    return summarize_scopes(trips, "distance_m", scopes, ranked=True)
 
 
 def duration_summary(trips: DataFrame) -> DataFrame:
-    return summarize_scopes(trips, "duration_s", provider_scopes())
+    return summarize_scopes(trips, "duration_s", provider_scopes(), ranked=True)
 
 
 def duration_by_start_hour(trips: DataFrame) -> DataFrame:
-    return summarize(trips.withColumn("dhour", F.hour("start_ts")), "duration_s", ["dhour"])
+    return summarize_ranked(trips.withColumn("dhour", F.hour("start_ts")), "duration_s", ["dhour"])
 
 
 def speed_summary(trips: DataFrame) -> DataFrame:
-    return summarize(trips, "speed_kmh")
+    return summarize_ranked(trips, "speed_kmh")
 
 
 def daily_trip_summary(trips: DataFrame) -> DataFrame:
@@ -123,9 +123,9 @@ def provider_comparison(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_trips"),
         F.count_distinct("vehicle_id").alias("n_vehicles"),
         F.avg("distance_m").alias("mean_distance_m"),
-        median("duration_s").alias("median_duration_s"),
         F.avg("speed_kmh").alias("mean_speed_kmh"))
-    return main.join(per_vd, on="provider_id", how="left").select(
+    med = ranked_quantiles(trips, "duration_s", ["provider_id"], (0.5,), ("median_duration_s",))
+    return main.join(med, on="provider_id", how="left").join(per_vd, on="provider_id", how="left").select(
         "provider_id", "n_trips", "n_vehicles", "mean_distance_m", "median_duration_s", "mean_speed_kmh",
         "median_trips_per_vehicle_day")
 
