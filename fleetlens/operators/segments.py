@@ -57,7 +57,11 @@ def classify_segments(segments: DataFrame, rule: str = "grid", settings: Setting
 
 def infer_segments(obs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Compaction, axis repair, pairing and grid classification, in that order."""
-    compacted = compact_observations(obs, settings)
+    return segments_from_compacted(compact_observations(obs, settings), settings)
+
+
+def segments_from_compacted(compacted: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Axis repair, pairing and grid classification of an already compacted history."""
     repaired = repair_swapped_coordinates(compacted, settings, flag=None)
     segs = build_segments(repaired, settings)
     return classify_segments(segs, "grid", settings).select(*SEGMENT_COLUMNS)

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.config import Settings
+from fleetlens.operators import history as hist
 from fleetlens.operators import segments as seg
 from fleetlens.operators import trips as tr
 from fleetlens.sources.routes import parse_route_responses
@@ -20,8 +21,16 @@ def observations(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "observations")
 
 
+def compacted(spark: SparkSession, root: str, settings: Settings = Settings()) -> DataFrame:
+    """The compacted history, stored once per input version."""
+    return stored_stage(spark, root, "compacted", ("observations",), settings,
+                        lambda: hist.compact_observations(observations(spark, root), settings))
+
+
 def segments(spark: SparkSession, root: str, settings: Settings = Settings()) -> DataFrame:
-    return seg.infer_segments(observations(spark, root), settings)
+    """Classified segments of the compacted history, stored once per input version."""
+    return stored_stage(spark, root, "segments", ("observations",), settings,
+                        lambda: seg.segments_from_compacted(compacted(spark, root, settings), settings))
 
 
 def routes(spark: SparkSession, root: str) -> DataFrame:
