@@ -49,18 +49,33 @@ def trip_endpoints(spark: SparkSession, root: str) -> DataFrame:
     return pub.trip_endpoints(stages.public_trips(spark, root))
 
 
+def located_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct public trip endpoint positions with every zone containing them,
+    stored once per version of the trips and zones."""
+    def build():
+        trips = stages.public_trips(spark, root)
+        pts = trips.select(F.col("start_lat").alias("lat"), F.col("start_lon").alias("lon")).unionByName(
+            trips.select(F.col("end_lat").alias("lat"), F.col("end_lon").alias("lon")))
+        return sp.locate_points(pts, _zones(spark, root))
+    return stages.stored_stage(spark, root, "located-endpoints", ("public_trips", "zones"), Settings(), build)
+
+
+def _in_zone(df: DataFrame, spark, root, lat: str, lon: str, how: str, zone_col: str = "zone_id") -> DataFrame:
+    located = located_endpoints(spark, root).select(F.col("lat").alias(lat), F.col("lon").alias(lon),
+                                                    F.col("zone_id").alias(zone_col))
+    return df.join(located, on=[lat, lon], how=how)
+
+
 def start_zone_matches(spark: SparkSession, root: str) -> DataFrame:
     """(public trip, zone containing its start) pairs."""
-    trips = stages.public_trips(spark, root)
-    return sp.assign_zone(trips, _zones(spark, root), "start_lat", "start_lon", "inner")
+    return _in_zone(stages.public_trips(spark, root), spark, root, "start_lat", "start_lon", "inner")
 
 
 def od_cells(spark: SparkSession, root: str) -> DataFrame:
     trips = stages.public_trips(spark, root).select("trip_id", "start_ts", "end_ts", "start_lat", "start_lon",
                                                     "end_lat", "end_lon")
-    zones = _zones(spark, root)
-    s = sp.assign_zone(trips, zones, "start_lat", "start_lon", "left", "cell_id_start")
-    e = sp.assign_zone(s, zones, "end_lat", "end_lon", "left", "cell_id_end")
+    s = _in_zone(trips, spark, root, "start_lat", "start_lon", "left", "cell_id_start")
+    e = _in_zone(s, spark, root, "end_lat", "end_lon", "left", "cell_id_end")
     return e.select("trip_id", "start_ts", "end_ts", seconds_between("start_ts", "end_ts").alias("duration_s"),
                     "cell_id_start", "cell_id_end")
 
@@ -85,7 +100,7 @@ def zone_od_matrix(spark: SparkSession, root: str) -> DataFrame:
 def _zone_layer(spark, root, lat, lon):
     trips = stages.public_trips(spark, root).select("trip_id", lat, lon)
     zones = _zones(spark, root)
-    counts = sp.assign_zone(trips, zones, lat, lon, "inner").groupBy("zone_id").agg(F.count(F.lit(1)).alias("n_trips"))
+    counts = _in_zone(trips, spark, root, lat, lon, "inner").groupBy("zone_id").agg(F.count(F.lit(1)).alias("n_trips"))
     return zones.join(counts, "zone_id").select("zone_id", "gml_id", "zone_name", "district", "n_trips", "polygons")
 
 
