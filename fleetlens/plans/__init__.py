@@ -12,7 +12,7 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """DuckDB SQL stating the result of the job ``name`` over views of the tables."""
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
         return f.read()

@@ -112,10 +112,10 @@ def vehicle_items(payloads: DataFrame) -> DataFrame:
     nearby = _items(nearby_parsed, F.col("_j.bike"), F.expr("substring(_it.distId, 2)"),
                     it["distY"], it["distX"], integer_id=True, zero_or_empty_bad=False,
                     ok=F.coalesce(F.col("_j.code") == 0, F.lit(False)))
-    lime = _items(_parse(payloads, "map_view", MAP_VIEW), F.col("_j.data.attributes.bikes"),
+    map_view = _items(_parse(payloads, "map_view", MAP_VIEW), F.col("_j.data.attributes.bikes"),
                   it["id"], it["attributes"]["latitude"], it["attributes"]["longitude"],
                   integer_id=False, zero_or_empty_bad=False)
-    return gbfs.unionByName(booking).unionByName(nearby).unionByName(lime)
+    return gbfs.unionByName(booking).unionByName(nearby).unionByName(map_view)
 
 
 def station_listings(payloads: DataFrame) -> DataFrame:
