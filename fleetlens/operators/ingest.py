@@ -25,7 +25,12 @@ def new_sightings(items: DataFrame, providers: DataFrame, history: DataFrame) ->
     ok = tagged.filter(F.col("reason").isNull())
     best = (ok.groupBy(*KEY_TS).agg(F.min(F.struct("payload_id", "pos", "lat", "lon")).alias("_b"))
             .select(*KEY_TS, F.col("_b.lat").alias("lat"), F.col("_b.lon").alias("lon")))
+    # Only stored rows within the batch's poll times can collide: the range filter
+    # reaches the history scan (row-group statistics, date partitions).
+    lo, hi = ok.agg(F.min("ts"), F.max("ts")).first()
     stored = history.select(*KEY_TS)
+    if lo is not None:
+        stored = stored.filter(F.col("ts").between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")))
     fresh = best.join(stored, KEY_TS, "left_anti")
     rejected = tagged.filter(F.col("reason").isNotNull()).drop("_known")
     return fresh, rejected

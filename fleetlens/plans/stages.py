@@ -73,7 +73,9 @@ def stored_stage(spark: SparkSession, root: str, name: str, inputs: tuple[str, .
     for t in inputs:
         fs, p = _fs(spark, table_path(root, t))
         st = fs.getFileStatus(p)
-        parts += [str(fs.makeQualified(p).toString()), str(st.getLen()), str(st.getModificationTime())]
+        size = fs.getContentSummary(p)
+        parts += [str(fs.makeQualified(p).toString()), str(size.getLength()), str(size.getFileCount()),
+                  str(st.getModificationTime())]
     digest = hashlib.sha256("|".join(parts).encode()).hexdigest()[:20]
     final = f"{checkpoint_root(spark)}/stages/{name}-{digest}"
     fs, fp = _fs(spark, final)

@@ -26,6 +26,8 @@ def build_session(master: str = "local[*]", app: str = "fleetlens", shuffle_part
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # MIN/MAX/COUNT over Parquet answered from file footers (e.g. the highest stored id).
+        .config("spark.sql.parquet.aggregatePushdown", "true")
     )
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
