@@ -53,3 +53,12 @@ def day_hour_index(ts) -> Column:
     """Hours since 1970-01-01 of the wall-clock time (monotonic in ``ts``)."""
     t = col(ts)
     return F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(t)
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal from a naive ``datetime``, free of any time zone.
+
+    Built from its text, so neither the Python process's zone nor the session
+    zone shifts the wall-clock value.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

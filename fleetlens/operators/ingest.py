@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.calendar import ntz_literal
 from fleetlens.operators.history import OBS_COLUMNS
 
 KEY_TS = ["provider_id", "vehicle_id", "ts"]
@@ -30,7 +31,7 @@ def new_sightings(items: DataFrame, providers: DataFrame, history: DataFrame) ->
     lo, hi = ok.agg(F.min("ts"), F.max("ts")).first()
     stored = history.select(*KEY_TS)
     if lo is not None:
-        stored = stored.filter(F.col("ts").between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")))
+        stored = stored.filter(F.col("ts").between(ntz_literal(lo), ntz_literal(hi)))
     fresh = best.join(stored, KEY_TS, "left_anti")
     rejected = tagged.filter(F.col("reason").isNotNull()).drop("_known")
     return fresh, rejected

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.calendar import calendar_keys, micros_between
+from fleetlens.functions.calendar import calendar_keys, micros_between, ntz_literal
 
 HOUR_US = 3_600_000_000
 DAY_US = 24 * HOUR_US
@@ -50,14 +50,14 @@ def tick_count(t0, t_stop, step_us: int) -> int:
 
 
 def tick_ts(t0, k: Column, step_us: int) -> Column:
-    return F.timestamp_add("MICROSECOND", k * F.lit(step_us), F.lit(t0).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", k * F.lit(step_us), ntz_literal(t0))
 
 
 def covered_ticks(df: DataFrame, t0, n_ticks: int, step_us: int, closed_end: bool,
                   start: str = "start_ts", end: str = "end_ts") -> DataFrame:
     """Explode each row into the tick numbers ``k`` with ``start <= t_k`` and
     ``t_k <= end`` (closed) or ``t_k < end`` (open). Rows with a NULL end cover none."""
-    origin = F.lit(t0).cast("timestamp_ntz")
+    origin = ntz_literal(t0)
     a = micros_between(origin, F.col(start))
     b = micros_between(origin, F.col(end))
     first = F.greatest(_ceil_div(a, step_us), F.lit(0).cast("long"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.config import Box, Settings
-from fleetlens.functions.calendar import seconds_between
+from fleetlens.functions.calendar import ntz_literal, seconds_between
 from fleetlens.functions.geo import grid_key
 from fleetlens.operators.history import KEY, ORDER, compact_observations, repair_swapped_coordinates
 from fleetlens.operators.sequence import with_neighbors
@@ -81,8 +81,8 @@ def in_box(prefixes: tuple[str, ...], box: Box) -> Column:
 
 def previous_day(obs: DataFrame, as_of: datetime) -> DataFrame:
     """Rows with ``as_of - 1 day < ts < as_of`` (both ends open)."""
-    lo = F.lit(as_of - timedelta(days=1)).cast("timestamp_ntz")
-    hi = F.lit(as_of).cast("timestamp_ntz")
+    lo = ntz_literal(as_of - timedelta(days=1))
+    hi = ntz_literal(as_of)
     return obs.filter((F.col("ts") > lo) & (F.col("ts") < hi))
 
 
