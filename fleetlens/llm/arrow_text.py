@@ -10,19 +10,29 @@ import pyarrow.compute as pc
 
 
 def plain_text(column: pa.Array) -> pa.Array:
-    """The column as ``large_string`` with null as the empty text."""
-    return pc.fill_null(column.cast(pa.large_string()), "")
+    """The column as ``large_string`` with null as the empty text.
+
+    Its data starts with the first text: some Arrow functions misread slices of
+    larger columns.
+    """
+    column = pc.fill_null(column.cast(pa.large_string()), "")
+    if not len(column):
+        return pa.array([], pa.large_string())
+    _, borders, data = column.buffers()
+    starts = np.frombuffer(borders, np.int64)[column.offset: column.offset + len(column) + 1]
+    if not starts[0] or data is None:
+        return column
+    return pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(starts - starts[0]), data.slice(int(starts[0])))
 
 
 def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a whole text column and the ``n + 1`` borders of its texts."""
     column = plain_text(column)
-    _, borders, data = column.buffers()
-    starts = np.frombuffer(borders, np.int64)[column.offset: column.offset + len(column) + 1]
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
-    raw = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-    return raw[starts[0]: starts[-1]], starts - starts[0]
+    _, borders, data = column.buffers()
+    starts = np.frombuffer(borders, np.int64)[column.offset: column.offset + len(column) + 1]
+    return np.frombuffer(data, np.uint8)[: starts[-1]] if data is not None else np.zeros(0, np.uint8), starts
 
 
 def bounded(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:

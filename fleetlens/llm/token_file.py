@@ -19,6 +19,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -118,27 +119,59 @@ class WordEncoder:
     """Token ids of whole texts, asking the tokenizer once for each distinct word.
 
     That equals encoding the text at once if the tokenizer drops white space and
-    never joins what stands on either side of it, which is tried out first. Any
-    other tokenizer, and a text with one of the tokenizer's special strings, gets
-    the text whole.
+    never joins what stands on either side of it, which is tried out first. Words of
+    Latin small letters then go straight to the tokenizer's model if that gives the
+    same ids. Any other tokenizer, and a text with one of the tokenizer's special
+    strings, gets the text whole.
     """
 
-    MOST_WORDS = 1_000_000
+    MOST_WORDS = 1_500_000
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         ids = self._encode(["The end, 12.\nA 's 5", "The", "end,", "12.", "A", "'s", "5", " "])
         self.by_word = ids[0] == sum(ids[1:], [])
         self.no_case = self._encode(["THE END"]) == self._encode(["the end"])
         self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Byte-level models write bytes beyond ASCII as characters of their own.
+        self.letters = {}
+        spare = 256
+        for byte in range(256):
+            shown = 33 <= byte <= 126 or 161 <= byte <= 172 or byte >= 174
+            self.letters[byte] = chr(byte if shown else spare)
+            spare += not shown
+        trial = ["end", "straße", "éaux", "ætherisch", "internationalisierung"]
+        self.direct = self.by_word and self._encode(trial) == [self._from_model(w) for w in trial]
         self._forget()
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _from_model(self, word: str) -> list[int]:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.letters)
+        return [t.id for t in self.model.tokenize(word)]
+
+    def _words(self, words: list[str]) -> list[list[int]]:
+        """Ids of new words; a comma or full stop after a word of letters is a token of its own."""
+        if not self.direct:
+            return self._encode(words)
+        marks = dict(zip((",", "."), self._encode([",", "."])))
+        out: list[list[int] | None] = []
+        for word in words:
+            mark = marks.get(word[-1:])
+            letters = word[:-1] if mark else word
+            if letters.isalpha() and letters.islower() and max(letters) < "\u0250":
+                out.append(self._from_model(letters) + (mark or []))
+            else:
+                out.append(None)
+        rest = iter(self._encode([w for w, ids in zip(words, out) if ids is None]))
+        return [next(rest) if ids is None else ids for ids in out]
+
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ends = np.zeros(1, np.int64)
@@ -150,11 +183,11 @@ class WordEncoder:
             self._forget()
         new = [w for w in words if w not in self.known]
         if new:
-            found = self._encode(new)
+            found = self._words(new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, lengths.sum())])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())])
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -164,7 +197,7 @@ class WordEncoder:
         if whole or not len(texts):
             found = self._encode(texts.to_pylist())
             lengths = np.fromiter(map(len, found), np.int64, len(found))
-            return np.fromiter((i for x in found for i in x), np.uint32, lengths.sum()), lengths
+            return np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum()), lengths
         split = pc.split_pattern(pc.replace_substring(pc.ascii_lower(texts) if self.no_case else texts, "\n", " "), " ")
         words = split.flatten().dictionary_encode()
         place = self._numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
