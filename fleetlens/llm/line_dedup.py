@@ -13,6 +13,7 @@ All steps are built-in DataFrame functions. Lines are known by a 64-bit hash.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -49,22 +50,34 @@ def _segments(rest: Column, salt: Column, edits: int) -> list[tuple[Column, Colu
     return own + others
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _differing_ends(both: Column) -> Column:
+    """Two strings without the start that they have in common, both turned round."""
+    size = F.least(F.length(both["a"]), F.length(both["b"]))
+
+    def longer(done: Column, more: Column) -> Column:
+        same = F.substr(both["a"], done + 1, more) == F.substr(both["b"], done + 1, more)
+        return F.when((done + more <= size) & same, done + more).otherwise(done)
+
+    common = F.aggregate(F.array(*[F.lit(1 << k) for k in range(30, -1, -1)]), F.lit(0), longer)
+    return _named(common, lambda n: F.struct(*[F.reverse(F.substr(both[x], n + 1)).alias(x) for x in ("a", "b")]))
+
+
 def within_edits(a: Column, b: Column, edits: int) -> Column:
     """Whether two strings are at most ``edits`` insertions, deletions and changes apart.
 
-    Row ``e`` of the state has a bit for each diagonal on which ``a`` is matched with
-    ``e`` edits so far; each character of ``b`` moves all diagonals at once.
+    What they have in common at both ends is taken off first. Row ``e`` of the state
+    has a bit for each diagonal on which the rest of ``a`` is matched with ``e`` edits
+    so far; each character of the rest of ``b`` moves all diagonals at once.
     """
-    left, reach = F.split(a, ""), range(-edits, edits + 1)
+    reach = range(-edits, edits + 1)
     bits = F.array(*[F.lit(1 << (edits + d)) for d in reach])
-    # The split of an empty string is one empty string.
-    places = F.transform(F.filter(F.split(b, ""), lambda char: char != ""), lambda char, at: F.struct(at.alias("at"), char.alias("char")))
     begin = F.array(*[F.lit(sum(1 << (edits + d) for d in range(e + 1))) for e in range(edits + 1)])
 
-    def step(state: Column, next_: Column) -> Column:
-        match = reduce(Column.bitwiseOR, [F.when(F.get(left, next_["at"] + d) == next_["char"], F.lit(1 << (edits + d))).otherwise(0) for d in reach])
-        return F.struct(state.alias("rows"), match.alias("match"))
-
     def rows(both: Column) -> Column:
         out = []
         for e in range(edits + 1):
@@ -75,11 +88,23 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
             out.append(row)
         return F.array(*out)
 
-    # ``transform`` over one element names the match, so that it is computed once.
-    final = F.aggregate(places, begin, lambda state, next_: F.get(F.transform(F.array(step(state, next_)), rows), F.lit(0)))
-    apart = F.length(a) - F.length(b)
-    reached = F.aggregate(final, F.lit(0), lambda x, y: x.bitwiseOR(y)).bitwiseAND(F.get(bits, apart + edits)) != 0
-    return F.when(F.abs(apart) <= edits, reached).otherwise(False)
+    def reached(chars: Column) -> Column:
+        def step(state: Column, next_: Column) -> Column:
+            match = reduce(Column.bitwiseOR, [F.when(F.get(chars["a"], next_["at"] + d) == next_["char"], F.lit(1 << (edits + d))).otherwise(0) for d in reach])
+            return _named(F.struct(state.alias("rows"), match.alias("match")), rows)
+
+        final = F.aggregate(chars["b"], begin, step)
+        return F.aggregate(final, F.lit(0), lambda x, y: x.bitwiseOR(y)).bitwiseAND(F.get(bits, F.length(a) - F.length(b) + edits)) != 0
+
+    def rest_within(rest: Column) -> Column:
+        # The split of an empty string is one empty string.
+        chars = F.transform(F.filter(F.split(rest["b"], ""), lambda char: char != ""), lambda char, at: F.struct(at.alias("at"), char.alias("char")))
+        near = _named(F.struct(F.split(rest["a"], "").alias("a"), chars.alias("b")), reached)
+        # Both ends of a rest of several characters differ, which takes two edits.
+        return near if edits > 1 else F.when(F.greatest(F.length(rest["a"]), F.length(rest["b"])) <= 1, near).otherwise(False)
+
+    rest = _named(_named(F.struct(a.alias("a"), b.alias("b")), _differing_ends), _differing_ends)
+    return F.when(F.abs(F.length(a) - F.length(b)) <= edits, _named(rest, rest_within)).otherwise(False)
 
 
 def _meeting(rows: DataFrame, edits: int) -> tuple[DataFrame, DataFrame]:
