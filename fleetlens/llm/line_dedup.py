@@ -23,7 +23,7 @@ from fleetlens.llm.components import components, stored
 
 EDITS = 1
 LEAST_CHARS = 24
-LARGE = 200
+LARGE = 50
 SHORT_REST = 8
 
 
