@@ -1,7 +1,7 @@
 """Thresholds, boxes and constants shared by the operators.
 
-Defaults reproduce the analysis choices of the original bike-sharing study;
-every operator takes a ``Settings`` so a team can tune them per city.
+The defaults suit the city of the sample tables; every operator takes a
+``Settings`` so a team can tune them per city.
 """
 
 from __future__ import annotations

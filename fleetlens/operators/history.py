@@ -90,7 +90,8 @@ def validate_observations(obs: DataFrame, providers: DataFrame) -> tuple[DataFra
     for c in OBS_COLUMNS:
         any_null = any_null | F.col(c).isNull()
     known = providers.select(F.col("provider_id").alias("_pid")).distinct().withColumn("_known", F.lit(True))
-    id_counts = obs.groupBy("obs_id").agg(F.count(F.lit(1)).alias("_n"))
+    # Repeated ids only: normally none, so the join has next to nothing on this side.
+    id_counts = obs.groupBy("obs_id").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
     tagged = (obs.join(known, obs["provider_id"] == known["_pid"], "left")
               .join(id_counts, on="obs_id", how="left")
               .withColumn("reason",
@@ -116,18 +117,12 @@ def history_quality_report(obs: DataFrame, settings: Settings = Settings()) -> D
     lat = F.when(swapped, F.col("lon")).otherwise(F.col("lat"))
     lon = F.when(swapped, F.col("lat")).otherwise(F.col("lon"))
     outside = ~(lat.between(box.lat_min, box.lat_max) & lon.between(box.lon_min, box.lon_max))
-    # Rows of one (vehicle, ts) after the first: count per group minus one.
-    per_poll = (obs.groupBy(*KEY, "ts").agg(F.count(F.lit(1)).alias("_n"))
-                .groupBy("provider_id", F.to_date("ts").alias("day"))
-                .agg(F.sum(F.col("_n") - 1).alias("n_repeated")))
-    base = (obs.groupBy("provider_id", F.to_date("ts").alias("day"))
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_if(swapped).alias("n_swapped"),
-                 F.count_if(outside).alias("n_outside"),
-                 F.count_distinct("vehicle_id").alias("n_vehicles")))
-    return (base.join(per_poll, on=["provider_id", "day"], how="left")
-            .select("provider_id", "day", "n_rows", "n_swapped", "n_outside",
-                    F.coalesce("n_repeated", F.lit(0)).cast("long").alias("n_repeated"), "n_vehicles"))
+    # One pass over the history; rows of one (vehicle, ts) after the first are repeats.
+    polls = obs.groupBy(*KEY, "ts").agg(F.count(F.lit(1)).alias("n"), F.count_if(swapped).alias("swapped"),
+                                        F.count_if(outside).alias("outside"))
+    return (polls.groupBy("provider_id", F.to_date("ts").alias("day"))
+            .agg(F.sum("n").alias("n_rows"), F.sum("swapped").alias("n_swapped"), F.sum("outside").alias("n_outside"),
+                 F.sum(F.col("n") - 1).alias("n_repeated"), F.count_distinct("vehicle_id").alias("n_vehicles")))
 
 
 def ordered_history(obs: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -50,6 +50,9 @@ def tick_count(t0, t_stop, step_us: int) -> int:
 
 
 def tick_ts(t0, k: Column, step_us: int) -> Column:
+    """Time of tick ``k``; NULL without a first tick."""
+    if t0 is None:
+        return F.lit(None).cast("timestamp_ntz")
     return F.timestamp_add("MICROSECOND", k * F.lit(step_us), ntz_literal(t0))
 
 

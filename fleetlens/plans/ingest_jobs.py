@@ -12,7 +12,8 @@ from fleetlens.sources.tables import OBSERVATIONS, STATIONS, read_table
 
 
 def _new_rows(spark, payloads, providers, history):
-    fresh, rejected = ing.new_sightings(feeds.vehicle_items(payloads), providers, history)
+    items = stages.materialize(feeds.vehicle_items(payloads))
+    fresh, rejected = ing.new_sightings(items, providers, history)
     return ing.assign_ids(stages.materialize(fresh), history), rejected
 
 

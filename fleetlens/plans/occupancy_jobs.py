@@ -21,8 +21,8 @@ def median_available_fleet_of(daily: DataFrame) -> DataFrame:
 
 
 def _routed(spark, root):
-    """The stored routed stage, shared by fleet, trip and tick computations."""
-    return stages.routed(spark, root)
+    """Segments with road distances, computed once for fleet, trips and ticks."""
+    return stages.materialize(stages.routed(spark, root).drop("geometry"))
 
 
 def daily_available_fleet(spark: SparkSession, root: str, routed: DataFrame | None = None) -> DataFrame:
@@ -48,7 +48,7 @@ def hourly_parked_vehicles(spark: SparkSession, root: str) -> DataFrame:
 def utilization_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of the median available fleet on a clean trip at each hourly instant."""
     routed = _routed(spark, root)
-    trips = stages.clean(spark, root)
+    trips = stages.clean_of(routed)
     in_use = occ.fleet_at_ticks(trips, occ.HOUR_US, closed_end=False)
     med = median_available_fleet(spark, root, routed).withColumnRenamed("provider_id", "_p")
     return (in_use.join(med, in_use["provider_id"].eqNullSafe(med["_p"]), "left")
@@ -78,7 +78,7 @@ def concurrency_profile(spark: SparkSession, root: str) -> DataFrame:
 def daily_used_share(spark: SparkSession, root: str) -> DataFrame:
     """Median vehicles used per day over the median available fleet (total)."""
     routed = _routed(spark, root)
-    trips = stages.clean(spark, root)
+    trips = stages.clean_of(routed)
     used = (trips.select(F.to_date("start_ts").alias("day"), "provider_id", "vehicle_id").distinct()
             .groupBy("day").agg(F.count(F.lit(1)).alias("used")))
     med_used = used.agg(median("used").alias("median_used"))
@@ -97,7 +97,7 @@ def daily_utilization_rate(spark: SparkSession, root: str) -> DataFrame:
     without a daily instant get a NULL rate.
     """
     routed = _routed(spark, root)
-    trips = stages.clean(spark, root)
+    trips = stages.clean_of(routed)
     in_use = occ.fleet_at_ticks(trips, occ.HOUR_US, closed_end=False)
     daily = daily_available_fleet(spark, root, routed).select(
         F.to_date("tick_ts").alias("day"), F.col("provider_id").alias("_p"), F.col("n_vehicles").alias("day_fleet"))

@@ -49,33 +49,32 @@ def trip_endpoints(spark: SparkSession, root: str) -> DataFrame:
     return pub.trip_endpoints(stages.public_trips(spark, root))
 
 
-def located_endpoints(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct public trip endpoint positions with every zone containing them,
-    stored once per version of the trips and zones."""
-    def build():
-        trips = stages.public_trips(spark, root)
-        pts = trips.select(F.col("start_lat").alias("lat"), F.col("start_lon").alias("lon")).unionByName(
-            trips.select(F.col("end_lat").alias("lat"), F.col("end_lon").alias("lon")))
-        return sp.locate_points(pts, _zones(spark, root))
-    return stages.stored_stage(spark, root, "located-endpoints", ("public_trips", "zones"), Settings(), build)
+def _counted(spark, root, end: str, **by) -> DataFrame:
+    """Public trips per position (``lat``, ``lon``) of their start or end, and per ``by``.
 
+    Published positions repeat, so map layers count first and then look up the few
+    positions, instead of joining every trip.
+    """
+    return (stages.public_trips(spark, root)
+            .groupBy(F.col(f"{end}_lat").alias("lat"), F.col(f"{end}_lon").alias("lon"), *[c.alias(n) for n, c in by.items()])
+            .agg(F.count(F.lit(1)).alias("n")))
 
-def _in_zone(df: DataFrame, spark, root, lat: str, lon: str, how: str, zone_col: str = "zone_id") -> DataFrame:
-    located = located_endpoints(spark, root).select(F.col("lat").alias(lat), F.col("lon").alias(lon),
-                                                    F.col("zone_id").alias(zone_col))
-    return df.join(located, on=[lat, lon], how=how)
 
-
-def start_zone_matches(spark: SparkSession, root: str) -> DataFrame:
-    """(public trip, zone containing its start) pairs."""
-    return _in_zone(stages.public_trips(spark, root), spark, root, "start_lat", "start_lon", "inner")
+def zone_counts(spark: SparkSession, root: str, end: str = "start", **by) -> DataFrame:
+    """``zone_id``, the columns ``by`` and ``n``: public trips that start or end in each zone."""
+    counts = _counted(spark, root, end, **by)
+    return sp.assign_zone(counts, _zones(spark, root), "lat", "lon").groupBy("zone_id", *by).agg(F.sum("n").alias("n"))
 
 
 def od_cells(spark: SparkSession, root: str) -> DataFrame:
     trips = stages.public_trips(spark, root).select("trip_id", "start_ts", "end_ts", "start_lat", "start_lon",
                                                     "end_lat", "end_lon")
-    s = _in_zone(trips, spark, root, "start_lat", "start_lon", "left", "cell_id_start")
-    e = _in_zone(s, spark, root, "end_lat", "end_lon", "left", "cell_id_end")
+    points = trips.select(F.explode(F.array(*[F.struct(F.col(f"{end}_lat").alias("lat"), F.col(f"{end}_lon").alias("lon"))
+                                              for end in ("start", "end")])).alias("p")).select("p.*")
+    located = stages.materialize(sp.locate_points(points, _zones(spark, root)))
+    e = trips
+    for end in ("start", "end"):
+        e = e.join(located.toDF(f"{end}_lat", f"{end}_lon", f"cell_id_{end}"), [f"{end}_lat", f"{end}_lon"], "left")
     return e.select("trip_id", "start_ts", "end_ts", seconds_between("start_ts", "end_ts").alias("duration_s"),
                     "cell_id_start", "cell_id_end")
 
@@ -97,35 +96,32 @@ def zone_od_matrix(spark: SparkSession, root: str) -> DataFrame:
     return od_cells(spark, root).groupBy("cell_id_start", "cell_id_end").agg(F.count(F.lit(1)).alias("n_trips"))
 
 
-def _zone_layer(spark, root, lat, lon):
-    trips = stages.public_trips(spark, root).select("trip_id", lat, lon)
-    zones = _zones(spark, root)
-    counts = _in_zone(trips, spark, root, lat, lon, "inner").groupBy("zone_id").agg(F.count(F.lit(1)).alias("n_trips"))
-    return zones.join(counts, "zone_id").select("zone_id", "gml_id", "zone_name", "district", "n_trips", "polygons")
+def _zone_layer(spark, root, end):
+    counts = zone_counts(spark, root, end).withColumnRenamed("n", "n_trips")
+    return _zones(spark, root).join(counts, "zone_id").select("zone_id", "gml_id", "zone_name", "district", "n_trips", "polygons")
 
 
 def zone_start_layer(spark: SparkSession, root: str) -> DataFrame:
     """Public trip starts per planning area, with the area's attributes and geometry."""
-    return _zone_layer(spark, root, "start_lat", "start_lon")
+    return _zone_layer(spark, root, "start")
 
 
 def zone_end_layer(spark: SparkSession, root: str) -> DataFrame:
     """Public trip ends per planning area, with the area's attributes and geometry."""
-    return _zone_layer(spark, root, "end_lat", "end_lon")
+    return _zone_layer(spark, root, "end")
 
 
 def district_trip_counts(spark: SparkSession, root: str) -> DataFrame:
     """Start matches per district, ascending."""
     zones = _zones(spark, root).select("zone_id", "district")
-    return (start_zone_matches(spark, root).join(zones, "zone_id").groupBy("district")
-            .agg(F.count(F.lit(1)).alias("n_starts")).orderBy("n_starts", "district"))
+    return (zone_counts(spark, root).join(zones, "zone_id").groupBy("district")
+            .agg(F.sum("n").alias("n_starts")).orderBy("n_starts", "district"))
 
 
 def top_zones(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The ``k`` planning-area names with the most start matches (names pooled)."""
     zones = _zones(spark, root).select("zone_id", "zone_name")
-    counts = (start_zone_matches(spark, root).join(zones, "zone_id").groupBy("zone_name")
-              .agg(F.count(F.lit(1)).alias("n_starts")))
+    counts = zone_counts(spark, root).join(zones, "zone_id").groupBy("zone_name").agg(F.sum("n").alias("n_starts"))
     top = counts.orderBy(F.desc("n_starts"), "zone_name").limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.desc("n_starts"), "zone_name")).cast("int").alias("rank"),
                       "zone_name", "n_starts")
@@ -133,20 +129,19 @@ def top_zones(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 def zone_hourly_starts(spark: SparkSession, root: str) -> DataFrame:
     """Start matches per planning area, weekday and hour."""
-    return (start_zone_matches(spark, root)
-            .groupBy("zone_id", F.weekday("start_ts").alias("dweek"), F.hour("start_ts").alias("dhour"))
-            .agg(F.count(F.lit(1)).alias("n_starts")))
+    return zone_counts(spark, root, dweek=F.weekday("start_ts"), dhour=F.hour("start_ts")).withColumnRenamed("n", "n_starts")
 
 
-def _stop_matches(spark, root):
-    trips = stages.public_trips(spark, root).select("trip_id", "start_ts", "start_lat", "start_lon")
-    hits = sp.within_catchment(trips, _stops(spark, root), Settings().stop_radius, "start_lat", "start_lon")
-    return trips.join(hits, on=["start_lat", "start_lon"])
+def stop_counts(spark: SparkSession, root: str, end: str = "start", **by) -> DataFrame:
+    """``stop_id``, the columns ``by`` and ``n_starts`` (or ``n_ends``): public trips near each stop."""
+    counts = _counted(spark, root, end, **by)
+    hits = sp.within_catchment(counts, _stops(spark, root), Settings().stop_radius)
+    return counts.join(hits, ["lat", "lon"]).groupBy("stop_id", *by).agg(F.sum("n").alias(f"n_{end}s"))
 
 
-def stop_start_layer(spark: SparkSession, root: str) -> DataFrame:
-    """Public trip starts within each transit stop's catchment."""
-    counts = _stop_matches(spark, root).groupBy("stop_id").agg(F.count(F.lit(1)).alias("n_starts"))
+def stop_start_layer(spark: SparkSession, root: str, more_than: int = 0) -> DataFrame:
+    """Transit stops with ``more_than`` public trip starts in their catchment, and how many."""
+    counts = stop_counts(spark, root).where(F.col("n_starts") > more_than)
     return _stops(spark, root).join(counts, "stop_id").select("stop_id", "stop_name", "lat", "lon", "n_starts")
 
 
@@ -159,8 +154,7 @@ def top_stops(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def stop_hourly_starts(spark: SparkSession, root: str) -> DataFrame:
     """Starts near each stop by hour of day."""
-    return (_stop_matches(spark, root).groupBy("stop_id", F.hour("start_ts").alias("dhour"))
-            .agg(F.count(F.lit(1)).alias("n_starts")))
+    return stop_counts(spark, root, dhour=F.hour("start_ts"))
 
 
 def clip_zones(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +192,7 @@ def endpoint_density(spark: SparkSession, root: str) -> DataFrame:
 def zone_parked_availability(spark: SparkSession, root: str) -> DataFrame:
     """Parked, rentable vehicles per planning area at hourly instants."""
     from fleetlens.operators import occupancy as occ
-    avail = stages.available(spark, root)
+    avail = stages.materialize(stages.available(spark, root).drop("geometry"))
     parked = avail.filter(F.col("mode") == "accessible")
     located = sp.assign_zone(parked, _zones(spark, root), "start_lat", "start_lon", "inner")
     t0, t_stop = occ.spine_bounds(avail)

@@ -31,8 +31,8 @@ def publish_clean_trips_job(spark: SparkSession, root: str, target_dir: str) ->
     The routed and clean stages are the stored stages, so the expensive segment
     inference and route join run a single time.
     """
-    routed = stages.routed(spark, root)
-    clean = stages.clean(spark, root)
+    routed = stages.materialize(stages.routed(spark, root))
+    clean = stages.clean_of(routed)
     public = tr.public_order(tr.pseudonymize_clean(clean, stages.secret(spark)))
     out = {"routed": f"{target_dir}/routed", "clean": f"{target_dir}/clean", "public": f"{target_dir}/public"}
     files.write_stage_csv(routed, out["routed"])

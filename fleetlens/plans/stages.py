@@ -12,7 +12,7 @@ from fleetlens.operators import segments as seg
 from fleetlens.operators import trips as tr
 from fleetlens.sources.routes import parse_route_responses
 from fleetlens.session import checkpoint_root
-from fleetlens.sources.tables import read_table, table_path
+from fleetlens.sources.tables import read_table
 
 SECRET_CONF = "fleetlens.pseudonym.secret"
 
@@ -22,15 +22,13 @@ def observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compacted(spark: SparkSession, root: str, settings: Settings = Settings()) -> DataFrame:
-    """The compacted history, stored once per input version."""
-    return stored_stage(spark, root, "compacted", ("observations",), settings,
-                        lambda: hist.compact_observations(observations(spark, root), settings))
+    """The compacted history."""
+    return hist.compact_observations(observations(spark, root), settings)
 
 
 def segments(spark: SparkSession, root: str, settings: Settings = Settings()) -> DataFrame:
-    """Classified segments of the compacted history, stored once per input version."""
-    return stored_stage(spark, root, "segments", ("observations",), settings,
-                        lambda: seg.segments_from_compacted(compacted(spark, root, settings), settings))
+    """Classified segments of the compacted history."""
+    return seg.segments_from_compacted(compacted(spark, root, settings), settings)
 
 
 def routes(spark: SparkSession, root: str) -> DataFrame:
@@ -38,56 +36,17 @@ def routes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def routed(spark: SparkSession, root: str, settings: Settings = Settings()) -> DataFrame:
-    """Segments with road distances (the routed stage), stored once per input version."""
-    return stored_stage(spark, root, "routed", ("observations", "route_responses"), settings,
-                        lambda: tr.attach_routes(segments(spark, root, settings), routes(spark, root)))
+    """Segments with road distances."""
+    return tr.attach_routes(segments(spark, root, settings), routes(spark, root))
 
 
 def clean(spark: SparkSession, root: str, settings: Settings = Settings()) -> DataFrame:
-    """The clean-trip stage, stored once per input version."""
-    return stored_stage(spark, root, "clean", ("observations", "route_responses"), settings,
-                        lambda: tr.clean_trips(routed(spark, root, settings), settings))
+    """The clean trips. The plausible ones, a small part of the segments, are computed once."""
+    return clean_of(routed(spark, root, settings), settings)
 
 
-def _fs(spark, path):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def stored_stage(spark: SparkSession, root: str, name: str, inputs: tuple[str, ...], settings: Settings,
-                 build) -> DataFrame:
-    """Read stage ``name`` from the shared stage folder, building it first if needed.
-
-    Pipeline stages (routed segments, clean trips) feed many jobs. Like the
-    stage files of the original analysis, each is written once as a table under
-    ``spark.checkpoint.dir`` and read by every later job. The folder name
-    depends on the input tables' paths, sizes and modification times and on the
-    settings, so a changed input or threshold builds a new version. The stage is
-    written to a temporary folder and renamed into place, so a reader never sees
-    a partial stage.
-    """
-    import hashlib
-
-    parts = [repr(settings), name]
-    for t in inputs:
-        fs, p = _fs(spark, table_path(root, t))
-        st = fs.getFileStatus(p)
-        size = fs.getContentSummary(p)
-        parts += [str(fs.makeQualified(p).toString()), str(size.getLength()), str(size.getFileCount()),
-                  str(st.getModificationTime())]
-    digest = hashlib.sha256("|".join(parts).encode()).hexdigest()[:20]
-    final = f"{checkpoint_root(spark)}/stages/{name}-{digest}"
-    fs, fp = _fs(spark, final)
-    if not fs.exists(fp):
-        tmp = f"{final}.tmp-{uuid.uuid4().hex[:8]}"
-        build().write.mode("errorifexists").parquet(tmp)
-        _, tp = _fs(spark, tmp)
-        if not fs.rename(tp, fp):
-            fs.delete(tp, True)
-            if not fs.exists(fp):
-                raise RuntimeError(f"could not publish stage {final}")
-    return spark.read.parquet(final)
+def clean_of(routed: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    return tr.clean_trips(materialize(tr.plausible_trips(routed, settings).drop("geometry")), settings)
 
 
 def available(spark: SparkSession, root: str, settings: Settings = Settings()) -> DataFrame:

@@ -72,50 +72,41 @@ def _integer_text(raw: Column) -> Column:
     return F.trim(raw).try_cast("long").cast("string")
 
 
-def _items(parsed: DataFrame, array: Column, raw_id: Column, lat: Column, lon: Column,
-           integer_id: bool, zero_or_empty_bad: bool, ok: Column | None = None) -> DataFrame:
-    """Flatten the items of each parsed payload into candidate rows with a reason."""
-    valid = F.try_parse_json("body").isNotNull()
-    base = parsed.withColumn("_ok", valid & (ok if ok is not None else F.lit(True))) \
-        .withColumn("_why", F.when(~valid, "unparseable_body").otherwise("error_response"))
-    bad_body = base.filter(~F.col("_ok")).select(
-        "payload_id", "provider_id", "feed", F.col("fetched_at").alias("ts"), F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("string").alias("raw_id"), F.lit(None).cast("string").alias("vehicle_id"),
-        F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lon"),
-        F.col("_why").alias("reason"))
-    items = base.filter("_ok").select("payload_id", "provider_id", "feed", F.col("fetched_at").alias("ts"),
-                                      F.posexplode(array).alias("pos", "_it"))
-    rid = raw_id
-    vid = _integer_text(rid) if integer_id else rid
-    reason = F.when(rid.isNull(), "missing_id")
-    if zero_or_empty_bad:
-        reason = reason.when((F.trim(rid) == "") | (vid == "0"), "zero_or_empty_id")
-    if integer_id:
-        reason = reason.when(vid.isNull(), "not_integer_id")
-    reason = reason.when(lat.isNull() | lon.isNull(), "null_coordinate")
-    flat = items.select("payload_id", "provider_id", "feed", "ts", F.col("pos").cast("int").alias("pos"),
-                        rid.alias("raw_id"), vid.alias("vehicle_id"), lat.alias("lat"), lon.alias("lon"),
-                        reason.alias("reason"))
-    return flat.unionByName(bad_body)
-
-
 def vehicle_items(payloads: DataFrame) -> DataFrame:
-    """All items of the four vehicle feeds with a ``reason`` (NULL when acceptable)."""
-    it = F.col("_it")
-    gbfs = _items(_parse(payloads, "free_bike_status", GBFS_BIKES), F.col("_j.data.bikes"),
-                  it["bike_id"], it["lat"], it["lon"], integer_id=True, zero_or_empty_bad=False)
-    booking = _items(_parse(payloads, "booking_proposals", BOOKING_PAGE), F.coalesce(F.col("_j.items"), F.array()),
-                     it["rentalObject"]["providerRentalObjectId"],
-                     F.get(it["position"]["coordinates"], 1), F.get(it["position"]["coordinates"], 0),
-                     integer_id=True, zero_or_empty_bad=True)
-    nearby_parsed = _parse(payloads, "nearby_bikes", NEARBY)
-    nearby = _items(nearby_parsed, F.col("_j.bike"), F.expr("substring(_it.distId, 2)"),
-                    it["distY"], it["distX"], integer_id=True, zero_or_empty_bad=False,
-                    ok=F.coalesce(F.col("_j.code") == 0, F.lit(False)))
-    map_view = _items(_parse(payloads, "map_view", MAP_VIEW), F.col("_j.data.attributes.bikes"),
-                  it["id"], it["attributes"]["latitude"], it["attributes"]["longitude"],
-                  integer_id=False, zero_or_empty_bad=False)
-    return gbfs.unionByName(booking).unionByName(nearby).unionByName(map_view)
+    """All items of the four vehicle feeds with a ``reason`` (NULL when acceptable).
+
+    The payloads are read once: each feed's items become an array of one shape. A
+    body that cannot be used gives one row without an item.
+    """
+    def items(bikes: Column, raw_id, lat, lon) -> Column:
+        return F.transform(bikes, lambda b: F.struct(raw_id(b).alias("raw_id"), lat(b).alias("lat"), lon(b).alias("lon")))
+
+    feed, nearby = F.col("feed"), F.from_json("body", NEARBY)
+    found = (
+        F.when(feed == "free_bike_status", items(F.from_json("body", GBFS_BIKES)["data"]["bikes"],
+                                                 lambda b: b["bike_id"], lambda b: b["lat"], lambda b: b["lon"]))
+        .when(feed == "booking_proposals", items(F.from_json("body", BOOKING_PAGE)["items"],
+                                                 lambda b: b["rentalObject"]["providerRentalObjectId"],
+                                                 lambda b: F.get(b["position"]["coordinates"], F.lit(1)),
+                                                 lambda b: F.get(b["position"]["coordinates"], F.lit(0))))
+        .when(feed == "nearby_bikes", items(nearby["bike"], lambda b: F.substr(b["distId"], F.lit(2)),
+                                            lambda b: b["distY"], lambda b: b["distX"]))
+        .when(feed == "map_view", items(F.from_json("body", MAP_VIEW)["data"]["attributes"]["bikes"], lambda b: b["id"],
+                                        lambda b: b["attributes"]["latitude"], lambda b: b["attributes"]["longitude"])))
+    why = F.when(F.try_parse_json("body").isNull(), "unparseable_body") \
+        .when((feed == "nearby_bikes") & ~F.coalesce(nearby["code"] == 0, F.lit(False)), "error_response")
+    rows = payloads.filter(feed.isin(*VEHICLE_FEEDS)).select("payload_id", "provider_id", "feed", F.col("fetched_at").alias("ts"),
+                                                            why.alias("why"), found.alias("found"))
+    rows = rows.select("payload_id", "provider_id", "feed", "ts", "why",
+                       F.posexplode_outer(F.when(F.col("why").isNull(), F.col("found"))).alias("pos", "_it"))
+    rows = rows.filter("why is not null or pos is not null").select("payload_id", "provider_id", "feed", "ts", "pos", "_it.*", "why")
+    raw = F.col("raw_id")
+    rows = rows.withColumn("vehicle_id", F.when(feed == "map_view", raw).otherwise(_integer_text(raw)))
+    vehicle = F.col("vehicle_id")
+    reason = (F.when(F.col("why").isNotNull(), F.col("why")).when(raw.isNull(), "missing_id")
+              .when((feed == "booking_proposals") & ((F.trim(raw) == "") | (vehicle == "0")), "zero_or_empty_id")
+              .when(vehicle.isNull(), "not_integer_id").when(F.col("lat").isNull() | F.col("lon").isNull(), "null_coordinate"))
+    return rows.withColumn("reason", reason).select(*ITEM_COLUMNS)
 
 
 def station_listings(payloads: DataFrame) -> DataFrame:

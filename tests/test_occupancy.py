@@ -45,3 +45,9 @@ def test_ties_at_the_end_and_tiny_inputs(spark):
     assert sorted({r.tick_ts for r in got}) == [T0, T0 + h, T0 + 2 * h]
     one = occ.fleet_at_ticks(spark.createDataFrame(rows[:1], SCHEMA), occ.HOUR_US, closed_end=False)
     assert one.count() == 0
+
+
+def test_no_rows_give_no_ticks(spark):
+    none = spark.createDataFrame([], "provider_id int, vehicle_id string, start_ts timestamp_ntz, end_ts timestamp_ntz")
+    for by_provider in (True, False):
+        assert occ.fleet_at_ticks(none, occ.HOUR_US, closed_end=False, by_provider=by_provider).count() == 0
