@@ -189,10 +189,10 @@ def endpoint_density(spark: SparkSession, root: str) -> DataFrame:
     return res.join(cells, ["cell_i", "cell_j"]).select("endpoint", "cell_i", "cell_j", "lat", "lon", "density")
 
 
-def zone_parked_availability(spark: SparkSession, root: str) -> DataFrame:
+def zone_parked_availability(spark: SparkSession, root: str, avail: DataFrame | None = None) -> DataFrame:
     """Parked, rentable vehicles per planning area at hourly instants."""
     from fleetlens.operators import occupancy as occ
-    avail = stages.materialize(stages.available(spark, root).drop("geometry"))
+    avail = avail if avail is not None else stages.materialize(stages.available(spark, root).drop("geometry"))
     parked = avail.filter(F.col("mode") == "accessible")
     located = sp.assign_zone(parked, _zones(spark, root), "start_lat", "start_lon", "inner")
     t0, t_stop = occ.spine_bounds(avail)
