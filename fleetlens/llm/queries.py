@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import decontamination, language_id, license_scan, line_dedup, mixture, near_duplicates, piece_counts, token_file
+from fleetlens.llm.components import stored
 from fleetlens.session import scratch_path
 
 
@@ -81,5 +82,5 @@ def with_length_band(docs: DataFrame, pieces: str = "n_pieces") -> DataFrame:
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """The documents of a mixture with target weights by length, language and source, and how often each is used."""
     docs = _table(spark, tables, "documents").select("doc_id", "text", "lang", "source")
-    counted = with_length_band(piece_counts.count_pieces(docs, _tokenizer("byte_bpe_50k.tiktoken")).drop("text"))
-    return mixture.mix(counted, MIX_LEVELS, TARGET_WEIGHTS, tokens="n_pieces")
+    counted = stored(piece_counts.count_pieces(docs, _tokenizer("byte_bpe_50k.tiktoken")).drop("text"), "piece-counts")
+    return mixture.mix(with_length_band(counted), MIX_LEVELS, TARGET_WEIGHTS, tokens="n_pieces")
