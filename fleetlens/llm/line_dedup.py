@@ -128,7 +128,9 @@ def near_lines(lines: DataFrame, keys: DataFrame, edits: int) -> DataFrame:
     todo = None
     while not large.isEmpty():
         if todo is None:
-            texts = lines.join(large.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.first("line").alias("rest"))
+            # Written first, so that the join knows how few ids these are and need not shuffle all lines.
+            crowded = stored(large.select("id").distinct(), "crowded-lines")
+            texts = lines.join(crowded, "id", "left_semi").groupBy("id").agg(F.first("line").alias("rest"))
             todo = texts.withColumn("salt", F.lit(0).cast("long"))
         parts = _segments(F.col("rest"), F.col("salt"), edits)
         cut = F.array(*[F.struct(key.alias("key"), start.alias("start"), size.alias("size")) for key, start, size in parts])
