@@ -8,9 +8,10 @@ common runs are matched within the band that the threshold allows, and the longe
 chain of them in order gives the similarity, common runs / all runs.
 
 Equal texts are one text from the start. In a bucket of up to ``ALL_PAIRS``
-texts, all are compared. In a larger one, such as a page with thousands of edited
-copies, each text is compared with the bucket's most typical one and with those next
-to it in the order of its other sketches, so work grows with the number of texts.
+texts, all are compared. A larger one, such as a page with thousands of edited
+copies, is cut by a second sketch, and all texts of a small part are compared. Each text
+is also compared with the bucket's most typical one and, in a large part, with the next
+in the order of its other sketches, so work grows with the number of texts.
 """
 
 from __future__ import annotations
@@ -129,8 +130,11 @@ def _candidates(texts: DataFrame) -> DataFrame:
     stars = many.join(leaders, ["nth", "sketch"]).select(F.col("doc").alias("a"), "b")
     # Buckets are cut by further sketches, so that no order spans a whole bucket.
     turned = [F.element_at("sketches", (F.col("nth") + k) % SKETCHES + 1) for k in (1, 2, 3)]
-    near = Window.partitionBy("nth", "sketch", turned[0]).orderBy(*turned[1:], "doc")
-    sides = many.select(F.col("doc").alias("a"), F.lead("doc").over(near).alias("b")).where("b is not null")
+    cut = Window.partitionBy("nth", "sketch", turned[0])
+    near = cut.orderBy(*turned[1:], "doc").rowsBetween(1, ALL_PAIRS - 1)
+    after = many.select("doc", F.collect_list("doc").over(near).alias("after"), F.count("*").over(cut).alias("size"))
+    after = after.withColumn("after", F.when(F.col("size") <= ALL_PAIRS, F.col("after")).otherwise(F.slice("after", 1, 1)))
+    sides = after.select(F.col("doc").alias("a"), F.explode("after").alias("b"))
     return pairs.union(stars).union(sides).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
