@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators import trips as tr
 from fleetlens.plans import stages
 from fleetlens.sources import files
+from fleetlens.sources.tables import STAGE_FILES
 
 
 def publish_raw_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -28,14 +29,17 @@ def publish_raw_trips_job(spark: SparkSession, root: str, target: str) -> str:
 def publish_clean_trips_job(spark: SparkSession, root: str, target_dir: str) -> dict[str, str]:
     """Write the routed stage, the clean-trip stage and the public file as CSV.
 
-    The routed and clean stages are the stored stages, so the expensive segment
-    inference and route join run a single time.
+    Each stage is read back with its declared schema (``STAGE_FILES``) by the next
+    one, so segment inference and the route join run a single time.
     """
-    routed = stages.materialize(stages.routed(spark, root))
-    clean = stages.clean_of(routed)
-    public = tr.public_order(tr.pseudonymize_clean(clean, stages.secret(spark)))
-    out = {"routed": f"{target_dir}/routed", "clean": f"{target_dir}/clean", "public": f"{target_dir}/public"}
-    files.write_stage_csv(routed, out["routed"])
-    files.write_stage_csv(clean, out["clean"])
-    files.write_stage_csv(public, out["public"])
+    out = {stage: f"{target_dir}/{stage}" for stage in STAGE_FILES}
+    files.write_stage_csv(stages.routed(spark, root), out["routed"])
+    files.write_stage_csv(stages.clean_of(read_stage(spark, target_dir, "routed")), out["clean"])
+    public = tr.pseudonymize_clean(read_stage(spark, target_dir, "clean"), stages.secret(spark))
+    files.write_stage_csv(tr.public_order(public), out["public"])
     return out
+
+
+def read_stage(spark: SparkSession, target_dir: str, stage: str) -> DataFrame:
+    """A stage file of ``publish_clean_trips_job``: ``routed``, ``clean`` or ``public``."""
+    return files.read_stage_csv(spark, f"{target_dir}/{stage}", STAGE_FILES[stage])

@@ -8,6 +8,12 @@ from pyspark.sql import types as T
 
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+#: White space, quotes and line breaks in texts survive; null is an empty field and the empty text is "".
+CSV_WRITE = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+             "timestampNTZFormat": TS_FORMAT}
+#: No text holds this null marker, so only empty fields are read as null.
+CSV_READ = CSV_WRITE | {"multiLine": "true", "nullValue": "\x00"}
+
 
 def _flat(df: DataFrame) -> DataFrame:
     """Nested columns as JSON text so a stage fits a CSV file."""
@@ -22,8 +28,7 @@ def _flat(df: DataFrame) -> DataFrame:
 
 def write_stage_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a pipeline stage as CSV with a header; nested columns become JSON text."""
-    (_flat(df).write.mode(mode).option("header", "true").option("timestampNTZFormat", TS_FORMAT)
-     .csv(path))
+    _flat(df).write.mode(mode).options(**CSV_WRITE).csv(path)
 
 
 def read_stage_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -34,8 +39,7 @@ def read_stage_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
     text_schema = T.StructType([
         T.StructField(f.name, T.StringType() if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType))
                       else f.dataType, True) for f in schema.fields])
-    df = (spark.read.schema(text_schema).option("header", "true").option("timestampNTZFormat", TS_FORMAT)
-          .csv(path))
+    df = spark.read.schema(text_schema).options(**CSV_READ).csv(path)
     return df.select(*[F.from_json(f.name, f.dataType).alias(f.name)
                        if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)) else F.col(f.name)
                        for f in schema.fields])

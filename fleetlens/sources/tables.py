@@ -101,6 +101,30 @@ ROAD_EDGES = T.StructType([
     T.StructField("time_s", T.DoubleType()),
 ])
 
+_TRIP_START = [
+    T.StructField("obs_id", T.LongType()),
+    T.StructField("vehicle_id", T.StringType()),
+    T.StructField("provider_id", T.IntegerType()),
+    T.StructField("start_ts", T.TimestampNTZType()),
+    T.StructField("end_ts", T.TimestampNTZType()),
+    T.StructField("start_lat", T.DoubleType()),
+    T.StructField("start_lon", T.DoubleType()),
+    T.StructField("end_lat", T.DoubleType()),
+    T.StructField("end_lon", T.DoubleType()),
+    T.StructField("mode", T.StringType()),
+    T.StructField("distance_m", T.DoubleType()),
+    T.StructField("route_s", T.DoubleType()),
+]
+
+#: Columns of the stage files that a publication writes.
+STAGE_FILES: dict[str, T.StructType] = {
+    "routed": T.StructType([*_TRIP_START, T.StructField("geometry", T.ArrayType(T.ArrayType(T.DoubleType()))),
+                            T.StructField("distance_source", T.StringType())]),
+    "clean": T.StructType([*_TRIP_START, T.StructField("distance_source", T.StringType()),
+                           T.StructField("duration_s", T.DoubleType()), T.StructField("speed_kmh", T.DoubleType())]),
+    "public": PUBLIC_TRIPS,
+}
+
 SCHEMAS: dict[str, T.StructType] = {
     "observations": OBSERVATIONS,
     "payloads": PAYLOADS,

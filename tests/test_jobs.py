@@ -7,10 +7,15 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.plans import history_jobs, ingest_jobs, public_jobs, publish_jobs
+from fleetlens.plans import history_jobs, ingest_jobs, public_jobs, publish_jobs, stages
 from fleetlens.sources.tables import OBSERVATIONS, table_path
 
 
+def assert_same_rows(found, wanted):
+    assert found.columns == wanted.columns
+    assert found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()
+
+
 def test_compaction_writes_a_new_version(spark, small_dir, tmp_out):
     src = table_path(small_dir, "observations")
     with pytest.raises(ValueError):
@@ -64,7 +69,9 @@ def test_ingest_job_replay_appends_nothing(spark, small_dir, tmp_out):
 
 def test_publication_files(spark, small_dir, tmp_out):
     out = publish_jobs.publish_clean_trips_job(spark, small_dir, os.path.join(tmp_out, "pub"))
-    public = spark.read.option("header", "true").csv(out["public"])
+    routed, clean, public = (publish_jobs.read_stage(spark, os.path.join(tmp_out, "pub"), stage) for stage in out)
+    assert_same_rows(routed, stages.routed(spark, small_dir))
+    assert_same_rows(clean, stages.clean(spark, small_dir))
     assert public.count() == publish_jobs.publish_clean_trips(spark, small_dir).count()
     assert "vehicle_id" not in public.columns and "provider_id" not in public.columns
     layer = os.path.join(tmp_out, "zones")
