@@ -26,10 +26,13 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the least id of each class of near-duplicates, and one row of each id."""
-    kept = near_duplicates.near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    kept = stored(kept, "kept-documents")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each class of near-duplicates: the one with the least ``doc_id``, or any if none has one."""
+    # Ids may repeat or be missing. The rows' own numbers are written once, as they could differ in a second run.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    classes = near_duplicates.near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(first.alias("_row")).select("_row")
+    return rows.join(stored(kept, "kept-documents"), "_row", "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

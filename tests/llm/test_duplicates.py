@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetlens.llm import line_dedup, near_duplicates
 from fleetlens.llm.components import components
 
@@ -118,6 +119,14 @@ def test_a_hundred_edited_copies_are_one_class(spark):
     assert {r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == {0}
 
 
+def test_one_row_of_each_class_is_kept(spark):
+    rows = [(7, "one two three"), (7, "one two three"), (3, "One two three!"), (None, "one two three"), (None, "four five"), (None, "four five"), (None, "six"), (8, "seven"), (8, "eight")]
+    docs = spark.createDataFrame([(k, t, "k", -1, "f") for k, t in rows], DOCS)
+    kept = corpus_pipeline.first_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [("One two three!", 3), ("eight", 8), ("four five", None), ("seven", 8), ("six", None)]
+
+
 def test_similarity_counts_runs_in_order():
     a = np.arange(200, dtype=np.uint64)
     assert near_duplicates.aligned_similarity(a, a) == 1
