@@ -11,7 +11,9 @@ Equal texts are one text from the start. In a bucket of up to ``ALL_PAIRS``
 texts, all are compared. A larger one, such as a page with thousands of edited
 copies, is cut by a second sketch, and all texts of a small part are compared. Each text
 is also compared with the bucket's most typical one and, in a large part, with the next
-in the order of its other sketches, so work grows with the number of texts.
+in the order of its other sketches, so work grows with the number of texts. Texts of
+large buckets that are still in different classes are then joined on their rarest runs,
+of which any two similar texts share one.
 """
 
 from __future__ import annotations
@@ -41,6 +43,11 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
+def _short(words: np.ndarray) -> np.ndarray:
+    """32 bits of each word's hash; mixed first, as words that differ in their first letter only agree in the upper half."""
+    return _mix(words) >> np.uint64(32)
+
+
 def shingles(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``SHINGLE`` words, and the first run of each document.
 
@@ -117,8 +124,8 @@ def _sketch(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, key1 long, key2 long, sketches array<long>")
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of texts that share a sketch, a number of them that grows with the texts."""
+def _candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a < b`` of texts that share a sketch, a number of them that grows with the texts, and the texts of large buckets."""
     members = texts.select("doc", F.posexplode("sketches").alias("nth", "sketch"), "sketches")
     sizes = stored(members.groupBy("nth", "sketch").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
     shared = stored(members.join(sizes, ["nth", "sketch"]), "shared-sketches")
@@ -135,7 +142,49 @@ def _candidates(texts: DataFrame) -> DataFrame:
     after = many.select("doc", F.collect_list("doc").over(near).alias("after"), F.count("*").over(cut).alias("size"))
     after = after.withColumn("after", F.when(F.col("size") <= ALL_PAIRS, F.col("after")).otherwise(F.slice("after", 1, 1)))
     sides = after.select(F.col("doc").alias("a"), F.explode("after").alias("b"))
-    return pairs.union(stars).union(sides).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = pairs.union(stars).union(sides).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs, typical.select(F.col("doc").alias("doc_id"))
+
+
+def _runs(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n`` and the labelled runs of each document."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text", 2 << 20):
+            data, borders = utf8_bytes(batch.column("text"))
+            starts, _, words = word_table(data, borders)
+            runs, begin = shingles(_short(words), np.searchsorted(starts, borders))
+            lists = pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(labelled(runs, begin).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(begin), pa.int64()), lists], ["doc_id", "n", "runs"])
+
+    return docs.mapInArrow(label, "doc_id long, n long, runs array<long>")
+
+
+def _rare_pairs(docs: DataFrame, crowded: DataFrame) -> DataFrame:
+    """All pairs ``a < b`` of ``crowded`` texts of different classes that can be similar.
+
+    ``crowded`` has ``doc_id`` and ``root``. Of two similar texts, the smaller has at least
+    2s / (1 + s) of its runs in common with the other, and the larger at least s. In any
+    order of all runs, the first common one is thus among so many of the first of either,
+    leaves enough runs after it in both, and doesn't follow another common one. Rare runs
+    stand first, so few texts meet.
+    """
+    runs = stored(_runs(docs.join(crowded, "doc_id", "left_semi")).select("doc_id", "n", F.explode("runs").alias("run")), "runs")
+    # A run of one text can't be shared, but takes a place in the order.
+    common = stored(runs.groupBy("run").agg(F.count("*").alias("texts")).where("texts > 1"), "common-runs")
+    met = runs.join(common, "run").groupBy("doc_id", "n").agg(F.array_sort(F.collect_set(F.struct("texts", "run"))).alias("runs"))
+    met = met.select("doc_id", "n", (F.col("n") - F.size("runs")).alias("alone"), F.posexplode(F.transform("runs", lambda x, at: F.struct(x["run"].alias("run"), F.get("runs", at - 1)["run"].alias("before")))).alias("place", "run"))
+    met = met.withColumn("place", F.col("place") + F.col("alone")).where(F.col("place") <= F.col("n") * (1 - SIMILARITY) + 1e-6)
+    met = met.select("doc_id", "n", "place", "run.before", F.col("run.run").alias("run")).join(crowded, "doc_id")
+    apart = met.groupBy("run").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("run")
+    met = stored(met.join(apart, "run"), "rare-runs")
+    small = met.where(F.col("place") <= F.col("n") * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6)
+    small = small.select("run", F.col("doc_id").alias("a"), F.col("n").alias("m"), F.col("root").alias("other"), F.col("place").alias("at"), F.col("before").alias("last"))
+    left = F.least(F.col("m") - F.col("at"), F.col("n") - F.col("place"))
+    enough = left >= (F.col("m") + F.col("n")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    first = F.coalesce(F.col("before") != F.col("last"), F.lit(True))
+    pairs = small.join(met, "run").where((F.col("root") != F.col("other")) & (F.col("m") <= F.col("n")) & enough & first)
+    return pairs.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -172,7 +221,7 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             data, borders = utf8_bytes(batch.column("text"))
             starts, _, hashes = word_table(data, borders)
             first = np.searchsorted(starts, borders)
-            packed = (hashes >> np.uint64(32)).astype("<u4").tobytes()
+            packed = _short(hashes).astype("<u4").tobytes()
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([packed[4 * i: 4 * j] for i, j in zip(first, first[1:])], pa.binary())], ["doc_id", "words"])
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,8 +245,13 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     sketched = stored(_sketch(docs), "sketches")
     texts = stored(sketched.groupBy("key1", "key2").agg(F.min("doc_id").alias("doc"), F.first("sketches").alias("sketches")), "texts")
-    links = _verified(docs, stored(_candidates(texts), "pairs"))
+    pairs, crowded = _candidates(texts)
+    links = stored(_verified(docs, stored(pairs, "pairs")), "links")
     groups = components(links)
+    if not crowded.isEmpty():
+        crowded = crowded.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        more = stored(_rare_pairs(docs, stored(crowded, "crowded")), "rare-pairs")
+        groups = components(links.union(_verified(docs, more)))
     roots = texts.select("key1", "key2", "doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
     roots = roots.select("key1", "key2", F.coalesce("root", "doc").alias("class_id"))
     return sketched.select("doc_id", "key1", "key2").join(roots, ["key1", "key2"]).select("doc_id", "class_id")

@@ -119,6 +119,21 @@ def test_a_hundred_edited_copies_are_one_class(spark):
     assert {r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == {0}
 
 
+def test_similar_pages_of_a_large_template_meet(spark):
+    rng = random.Random(6)
+    own = [f"w{k}" for k in range(400)]
+    texts = []
+    for k in range(300):
+        # Four fifths are the template, so pages are alike only if their own parts are.
+        page = own[:160] + [f"p{k}x{j}" for j in range(100)] + own[160:]
+        texts += [page, [*page[:40], *(f"q{k}x{j}" for j in range(30)), *page[70:]]]
+    order = rng.sample(range(600), 600)
+    docs = spark.createDataFrame([(order[k], " ".join(t), "", 0, "") for k, t in enumerate(texts)], DOCS)
+    want = {order[k]: min(order[k], order[k ^ 1]) for k in range(600)}
+    assert similarity(texts[0], texts[1]) >= 0.8 > similarity(texts[0], texts[2])
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == want
+
+
 def test_one_row_of_each_class_is_kept(spark):
     rows = [(7, "one two three"), (7, "one two three"), (3, "One two three!"), (None, "one two three"), (None, "four five"), (None, "four five"), (None, "six"), (8, "seven"), (8, "eight")]
     docs = spark.createDataFrame([(k, t, "k", -1, "f") for k, t in rows], DOCS)
