@@ -34,6 +34,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 10
 ALL_PAIRS = 8
+PART_TEXTS = 1000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(9).integers(1, 1 << 63, SKETCHES + 2, np.uint64)
 
@@ -124,6 +125,12 @@ def _sketch(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, key1 long, key2 long, sketches array<long>")
 
 
+def _in_parts(many: DataFrame) -> DataFrame:
+    """Add ``cut``, a further sketch, and ``part``, by which buckets of more than ``PART_TEXTS`` texts are dealt out if that sketch doesn't split them."""
+    cut = F.element_at("sketches", (F.col("nth") + 1) % SKETCHES + 1)
+    return many.withColumn("cut", cut).withColumn("part", F.pmod(F.xxhash64("doc"), F.ceil(F.col("size") / PART_TEXTS)))
+
+
 def _candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs ``a < b`` of texts that share a sketch, a number of them that grows with the texts, and the texts of large buckets."""
     members = texts.select("doc", F.posexplode("sketches").alias("nth", "sketch"), "sketches")
@@ -136,10 +143,10 @@ def _candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     leaders = many.join(typical, "doc").groupBy("nth", "sketch").agg(F.max_by("doc", F.struct("typical", -F.col("doc"))).alias("b"))
     stars = many.join(leaders, ["nth", "sketch"]).select(F.col("doc").alias("a"), "b")
     # Buckets are cut by further sketches, so that no order spans a whole bucket.
-    turned = [F.element_at("sketches", (F.col("nth") + k) % SKETCHES + 1) for k in (1, 2, 3)]
-    cut = Window.partitionBy("nth", "sketch", turned[0])
-    near = cut.orderBy(*turned[1:], "doc").rowsBetween(1, ALL_PAIRS - 1)
-    after = many.select("doc", F.collect_list("doc").over(near).alias("after"), F.count("*").over(cut).alias("size"))
+    turned = [F.element_at("sketches", (F.col("nth") + k) % SKETCHES + 1) for k in (2, 3)]
+    cut = Window.partitionBy("nth", "sketch", "cut", "part")
+    near = cut.orderBy(*turned, "doc").rowsBetween(1, ALL_PAIRS - 1)
+    after = _in_parts(many).select("doc", F.collect_list("doc").over(near).alias("after"), F.count("*").over(cut).alias("size"))
     after = after.withColumn("after", F.when(F.col("size") <= ALL_PAIRS, F.col("after")).otherwise(F.slice("after", 1, 1)))
     sides = after.select(F.col("doc").alias("a"), F.explode("after").alias("b"))
     pairs = pairs.union(stars).union(sides).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

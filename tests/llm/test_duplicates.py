@@ -134,6 +134,12 @@ def test_similar_pages_of_a_large_template_meet(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == want
 
 
+def test_copies_of_one_page_are_sorted_in_parts(spark):
+    many = spark.range(20_000).select(F.col("id").alias("doc"), F.lit(0).alias("nth"), F.lit(5).alias("sketch"), F.array(*map(F.lit, range(10))).alias("sketches"), F.lit(20_000).alias("size"))
+    sizes = [r["count"] for r in near_duplicates._in_parts(many).groupBy("nth", "sketch", "cut", "part").count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 1500
+
+
 def test_one_row_of_each_class_is_kept(spark):
     rows = [(7, "one two three"), (7, "one two three"), (3, "One two three!"), (None, "one two three"), (None, "four five"), (None, "four five"), (None, "six"), (8, "seven"), (8, "eight")]
     docs = spark.createDataFrame([(k, t, "k", -1, "f") for k, t in rows], DOCS)
