@@ -171,3 +171,14 @@ def test_licenses_against_plain_dice(spark):
         found = [b for x in lines + [" ".join(lines)] * (len(lines) > 1) if (b := best(x))]
         assert (row.license_score, row.license) == max(found, default=(None, None)) and row.n_notices == len(found)
     assert license_scan.scan_licenses(docs(spark, texts), []).where("license is null").count() == len(texts)
+
+
+def test_licenses_in_wrapped_and_running_text(spark):
+    full = dict(license_scan.LICENSE_TEXTS)
+    wrap = lambda text, n: "\n".join(" * " + " ".join(text.split()[k: k + n]) for k in range(0, len(text.split()), n))
+    texts = ["Notes on cats. This work is licensed under the GNU General\nPublic License, version 3. More notes follow here, and they are long.",
+             "Some long story about a cat and a dog, released under the MIT License, which went on for many more words than the notice has.",
+             *("Copyright 2020 A. Nobody\n\n" + wrap(full[name], 11) + "\n\nint main() { return 0; } and so on\n" * 30 for name in full), "the terms of the license of the cat " * 50]
+    found = license_scan.scan_licenses(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r.license for r in found] == ["GPL-3.0", "MIT", *full, None]
+    assert [r.n_notices for r in found][:2] == [1, 1] and found[-1].n_notices == 0
