@@ -2,8 +2,8 @@
 
 A rolling hash of the last seven bytes decides where a text is cut, so an edit
 moves only the cuts near it. Each piece gives one of 64 characters. The block size
-is a power of two, chosen so that a text has 32 to 64 pieces if it is long enough. A
-fingerprint is ``exponent:pieces:pieces at twice the block size``; two fingerprints
+is a power of two, chosen so that a text has 32 pieces or more if it is long enough. Of
+more than 64, neighbours are merged all over the text. A fingerprint is ``exponent:pieces:pieces at twice the block size``; two fingerprints
 are compared by edit distance where their block sizes meet.
 """
 
@@ -32,11 +32,25 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _signatures(cuts: np.ndarray, owner: np.ndarray, borders: np.ndarray, sums: np.ndarray, back: np.ndarray) -> list[str]:
+def _strongest(owner: np.ndarray, strength: np.ndarray, n: int) -> np.ndarray:
+    """Which cuts to keep so that no text has more than ``MOST_PIECES`` pieces.
+
+    The strength of a cut depends on the bytes before it, so an edit leaves the choice
+    elsewhere as it is. Equal cuts, as in a text that repeats a line, are taken evenly.
+    """
+    first = np.searchsorted(owner, np.arange(n))
+    nth = np.arange(len(owner)) - first[owner]
+    order = np.lexsort((nth.astype(np.uint64) * np.uint64(_BASE), strength, owner))
+    keep = np.zeros(len(owner), bool)
+    keep[order[nth < MOST_PIECES - 1]] = True
+    return keep
+
+
+def _signatures(cuts: np.ndarray, owner: np.ndarray, strength: np.ndarray, borders: np.ndarray, sums: np.ndarray, back: np.ndarray) -> list[str]:
     """One character for each piece between ``cuts``, which are sorted; ``owner`` is the text of each."""
     n = len(borders) - 1
-    nth = np.arange(len(cuts)) - np.searchsorted(owner, np.arange(n))[owner]
-    inner = (nth < MOST_PIECES - 1) & (cuts < borders[owner + 1])
+    inner = np.flatnonzero(cuts < borders[owner + 1])
+    inner = inner[_strongest(owner[inner], strength[inner], n)]
     ends = np.concatenate([cuts[inner], borders[1:]])
     texts = np.concatenate([owner[inner], np.arange(n)])
     order = np.lexsort((ends, texts))
@@ -70,10 +84,11 @@ def fingerprints(texts: pa.Array) -> list[str]:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
     back = _powers(pow(_BASE, -1, 1 << 64), len(data) + 1)
+    strength = value.astype(np.uint64) * np.uint64(_BASE) >> np.uint64(32)
     both = []
     for more in (0, 1):
         cut = ones >= exponent[owner] + more
-        both.append(_signatures(place[cut] + 1, owner[cut], borders, sums, back))
+        both.append(_signatures(place[cut] + 1, owner[cut], strength[cut], borders, sums, back))
     return [f"{k}:{a}:{b}" for k, a, b in zip(exponent.tolist(), *both)]
 
 

@@ -137,6 +137,17 @@ def test_fingerprints_follow_edits():
     assert odd[0] == odd[1] != odd[2] == odd[3] and chunk_hash.likeness(odd[:3], odd[1:]).tolist() == [1, 0, 1]
 
 
+def test_fingerprints_see_the_end_of_repetitive_texts():
+    rng = random.Random(5)
+    text = "the same line about a cat, a dog and 12 mice\n" * 4000
+    edited = text[: len(text) // 2] + "a short end"
+    one, two = (chunk_hash.fingerprints(pa.array([x])) for x in (text, edited))
+    assert chunk_hash.likeness(one, two)[0] < 0.8
+    plain = [" ".join(f"w{rng.randrange(9999)}" for _ in range(rng.randrange(300, 3000))) for _ in range(200)]
+    edits = [t[:200] + " some new words " + t[200:] for t in plain]
+    assert min(chunk_hash.likeness(chunk_hash.fingerprints(pa.array(plain)), chunk_hash.fingerprints(pa.array(edits)))) > 0.6
+
+
 def test_fingerprint_columns(spark):
     made = chunk_hash.add_fingerprints(docs(spark, ODD), {"text": "score"})
     rated = chunk_hash.add_likeness(made, {"n_words": ("score", "score")}).collect()
