@@ -1,7 +1,8 @@
-"""Text columns of Arrow batches as numpy arrays."""
+"""Text columns of Arrow batches as numpy arrays, and long texts in pieces."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,3 +48,24 @@ def bounded(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 16
             stop = max(start + 1, int(np.searchsorted(ends, done + max_bytes, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+
+
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def word_pieces(text: bytes, before: int, size: int = 1 << 20) -> Iterator[tuple[list[bytes], int]]:
+    """The words of a text in pieces of about ``size`` bytes, so that a long text's words are never all in memory.
+
+    Each piece starts with up to ``before`` words of the piece before, so that runs of
+    words can be followed across the border. Yields the words and how many of them
+    were seen already.
+    """
+    start, held = 0, []
+    while True:
+        space = _SPACE.search(text, start + size)
+        stop = space.start() if space else len(text)
+        words = held + text[start:stop].split()
+        yield words, len(held)
+        if not space:
+            return
+        start, held = stop, words[-before:] if before else []

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import decontamination, language_id, license_scan, line_dedup, mixture, near_duplicates, piece_counts, token_file
+from fleetlens.llm import (decontamination, fill_in_middle, importance_resampling, language_id, license_scan, line_dedup, mixture, near_duplicates,
+                           piece_counts, simhash, token_file)
 from fleetlens.llm.components import stored
 from fleetlens.session import scratch_path
 
@@ -84,3 +85,21 @@ def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     docs = _table(spark, tables, "documents").select("doc_id", "text", "lang", "source")
     counted = stored(piece_counts.count_pieces(docs, _tokenizer("byte_bpe_50k.tiktoken")).drop("text"), "piece-counts")
     return mixture.mix(with_length_band(counted), MIX_LEVELS, TARGET_WEIGHTS, tokens="n_pieces")
+
+
+def importance_ranks(spark: SparkSession, tables: str) -> DataFrame:
+    """How much each document resembles the benchmark, and the twentieth that is drawn by it."""
+    scored = importance_resampling.score_documents(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    return importance_resampling.ranked(scored).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def middles(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document cut and rearranged for filling in its middle, and restored, as digests."""
+    made = fill_in_middle.fill_in_middle(_table(spark, tables, "documents").select("doc_id", "text")).drop("text")
+    return fill_in_middle.restore(made).select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                                               F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def fingerprint_components(spark: SparkSession, tables: str) -> DataFrame:
+    """The SimHash of every document and the group it belongs to."""
+    return simhash.simhash_components(_table(spark, tables, "documents"))
