@@ -36,12 +36,13 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[: starts[-1]] if data is not None else np.zeros(0, np.uint8), starts
 
 
-def bounded(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``max_bytes`` of text, or a single longer text."""
+def bounded(batches: Iterator[pa.RecordBatch], columns: str | list[str], max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``max_bytes`` in the text or binary ``columns``, or a single longer row."""
+    columns = [columns] if isinstance(columns, str) else columns
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        ends = np.cumsum(sum(pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns))
         start = 0
         while start < batch.num_rows:
             done = ends[start - 1] if start else 0

@@ -133,22 +133,27 @@ def likeness(first: list[str], second: list[str]) -> np.ndarray:
     return np.where(np.array([x == y for x, y in zip(first, second)], bool), 1.0, out)
 
 
-def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
+def add_fingerprints(docs: DataFrame, columns: dict[str, str], alike: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Replace text columns by their fingerprints.
 
     ``columns`` maps text columns to the names of their fingerprints. Null texts
     count as empty. All rows and other columns are kept; other columns with the new
-    names are replaced.
+    names are replaced. ``alike`` adds the likeness of two of the fingerprints under each
+    of its names, as ``add_likeness`` does, in the same pass over the rows.
     """
-    kept = docs.drop(*(name for name in columns.values() if name not in columns))
+    alike = alike or {}
+    new = [*columns.values(), *alike]
+    kept = docs.drop(*(name for name in new if name not in columns))
     others = [f for f in kept.schema if f.name not in columns]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, next(iter(columns)), 4 << 20):
-            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in others), *(pa.array(fingerprints(batch.column(c)), pa.string()) for c in columns)],
-                                             [*(f.name for f in others), *columns.values()])
+        for batch in bounded(batches, list(columns), 1 << 20):
+            found = {name: fingerprints(batch.column(c)) for c, name in columns.items()}
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in others), *(pa.array(x, pa.string()) for x in found.values()),
+                                              *(pa.array(likeness(found[a], found[b])) for a, b in alike.values())], [*(f.name for f in others), *new])
 
-    return kept.mapInArrow(add, StructType([*others, *(StructField(name, StringType()) for name in columns.values())]))
+    added = [StructField(name, StringType()) for name in columns.values()] + [StructField(name, DoubleType()) for name in alike]
+    return kept.mapInArrow(add, StructType([*others, *added]))
 
 
 def add_likeness(docs: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:

@@ -134,8 +134,10 @@ def frequent_words(*tables: DataFrame) -> Head:
     all_counts = counts[0]
     for more in counts[1:]:
         all_counts = all_counts.union(more)
-    top = all_counts.where(F.length("word") <= LONGEST_HEAD_WORD).groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(HEAD_WORDS)
-    return Head([bytes(r["word"]) for r in top.collect()])
+    short = stored(all_counts.where(F.length("word") <= LONGEST_HEAD_WORD).groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    # Fewer than 8 * HEAD_WORDS words can each make up so much of the text, whatever its size.
+    common = short.where(F.col("n") * (8 * HEAD_WORDS) > (short.agg(F.sum("n")).first()[0] or 0))
+    return Head([bytes(r["word"]) for r in common.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).collect()])
 
 
 def bucket_totals(texts: DataFrame, head) -> np.ndarray:
@@ -197,7 +199,8 @@ def ranked(scored: DataFrame, percent: int = 5, least_words: int = 20) -> DataFr
     """
     able = F.col("n_words") >= least_words
     order = [F.desc("able"), F.desc("score"), F.asc_nulls_last("doc_id")]
-    rows = scored.withColumn("able", able).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Range borders come from a first look at the rows, which shouldn't weigh all texts again.
+    rows = stored(scored.withColumn("able", able), "weights").repartitionByRange(*order).sortWithinPartitions(*order)
     # Partition and place in it, written once so that both uses see the same.
     rows = stored(rows.withColumn("at", F.monotonically_increasing_id()), "scores")
     part, place = F.shiftright("at", 33), F.col("at").bitwiseAND((1 << 33) - 1)
