@@ -30,9 +30,12 @@ def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str)
     # Ids may repeat or be missing. The rows' own numbers are written once, as they could differ in a second run.
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     classes = near_duplicates.near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    classes = stored(classes.join(rows.select("_row", "doc_id"), "_row"), "document-classes")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
-    kept = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(first.alias("_row")).select("_row")
-    return rows.join(stored(kept, "kept-documents"), "_row", "left_semi").select(docs.columns)
+    several = classes.groupBy("class_id").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Few rows are dropped, so the texts of the others needn't be shuffled to find them.
+    dropped = stored(classes.join(several, "class_id").where("_row != first").select("_row"), "dropped-documents")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
