@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from fleetlens.llm.arrow_text import bounded, plain_text, utf8_bytes
+from fleetlens.llm.worker_tables import release_tables
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -79,7 +80,7 @@ def labelled_windows(docs: DataFrame, texts_per_language: int = 600, windows_per
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", 1 << 20):
             data, borders = utf8_bytes(batch.column("text"))
             lengths = np.diff(borders)
             count = np.minimum(windows_per_text, -(-lengths // WINDOW))
@@ -163,7 +164,8 @@ def predict_language(docs: DataFrame, net: Network) -> DataFrame:
     kept = docs.drop("lang_pred", "score")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text"):
+        release_tables()
+        for batch in bounded(batches, "text", 1 << 20):
             texts = plain_text(batch.column("text"))
             known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False) & bool(net.languages)
             shares = text_languages(net, texts) if net.languages else np.ones((len(texts), 1))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.arrow_text import bounded, utf8_bytes
 from fleetlens.llm.components import components, stored
 from fleetlens.llm.decontamination import word_table
+from fleetlens.llm.worker_tables import release_tables
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -107,6 +108,7 @@ def _sketch(docs: DataFrame) -> DataFrame:
     """Id, 128-bit key of the text and sketches of each document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tables()
         for batch in bounded(batches, "text", 1 << 20):
             data, borders = utf8_bytes(batch.column("text"))
             starts, _, words = word_table(data, borders)
@@ -157,6 +159,7 @@ def _runs(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n`` and the labelled runs of each document."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tables()
         for batch in bounded(batches, "text", 1 << 20):
             data, borders = utf8_bytes(batch.column("text"))
             starts, _, words = word_table(data, borders)
@@ -224,6 +227,7 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tables()
         for batch in bounded(batches, "text", 1 << 20):
             data, borders = utf8_bytes(batch.column("text"))
             starts, _, hashes = word_table(data, borders)
@@ -232,6 +236,7 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([packed[4 * i: 4 * j] for i, j in zip(first, first[1:])], pa.binary())], ["doc_id", "words"])
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_tables()
         for batch in bounded(batches, ["wa", "wb"], 1 << 20):
             rows = zip(batch.column("wa").to_pylist(), batch.column("wb").to_pylist())
             good = [aligned_similarity(*(np.frombuffer(x, "<u4").astype(np.uint64) for x in row)) >= SIMILARITY for row in rows]

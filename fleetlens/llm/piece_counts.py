@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetlens.llm.arrow_text import bounded, plain_text, utf8_bytes
+from fleetlens.llm.worker_tables import table_for
 
 LONG_WORD = 512
 
@@ -99,9 +100,6 @@ class PieceCounter:
         return out
 
 
-_counters: dict[str, PieceCounter] = {}
-
-
 def count_pieces(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Add ``n_words`` and ``n_pieces`` of ``text`` to ``docs``.
 
@@ -112,15 +110,14 @@ def count_pieces(docs: DataFrame, vocabulary: str) -> DataFrame:
     kept = docs.drop("n_words", "n_pieces")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if vocabulary not in _counters:
-            _counters[vocabulary] = PieceCounter(read_ranks(vocabulary))
-        for batch in bounded(batches, "text", 8 << 20):
+        counter = table_for(("pieces", vocabulary), lambda: PieceCounter(read_ranks(vocabulary)))
+        for batch in bounded(batches, "text", 2 << 20):
             split = pc.utf8_split_whitespace(plain_text(batch.column("text")))
             words = split.flatten().dictionary_encode()
             place = words.indices.to_numpy()
             borders = split.offsets.to_numpy() - split.offsets[0].as_py()
             sums = [np.concatenate([[0], np.cumsum(x[place])])[borders]
-                    for x in (pc.binary_length(words.dictionary).to_numpy() > 0, _counters[vocabulary].count(words.dictionary))]
+                    for x in (pc.binary_length(words.dictionary).to_numpy() > 0, counter.count(words.dictionary))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(np.diff(x), pa.int64()) for x in sums)],
                                              [*batch.schema.names, "n_words", "n_pieces"])
 

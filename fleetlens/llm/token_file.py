@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrow_text import bounded, plain_text
+from fleetlens.llm.worker_tables import table_for
 
 BLOCK = 256
 PERCENTILE = 95
@@ -208,16 +209,6 @@ class WordEncoder:
         return ids, np.diff(np.concatenate([[0], after])[borders])
 
 
-_encoders: dict[str, WordEncoder] = {}
-
-
-def _encoder(path: str) -> WordEncoder:
-    """One encoder for each Python worker, kept between its tasks."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
-
-
 def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) -> None:
     """Encode ``text`` of ``docs`` and write the ids to the new folder ``path``.
 
@@ -228,7 +219,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, first = _encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, first = table_for(("encoder", tokenizer), lambda: WordEncoder(tokenizer)), TaskContext.get().partitionId(), 0
         held: list[tuple[list, np.ndarray, np.ndarray]] = []
         schema = pa.schema([("part", pa.int32()), ("first_id", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                             ("lengths", pa.list_(pa.int64())), ("payload", pa.binary())])
