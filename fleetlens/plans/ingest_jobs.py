@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import ingest as ing
 from fleetlens.plans import stages
-from fleetlens.sources import feeds
+from fleetlens.sources import feeds, files
 from fleetlens.sources.tables import OBSERVATIONS, STATIONS, read_table
 
 
-def _new_rows(spark, payloads, providers, history):
+def new_rows(spark: SparkSession, payloads: DataFrame, providers: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sightings that landed responses add to the history, with new ids, and the rejected items."""
     items = stages.materialize(feeds.vehicle_items(payloads))
     fresh, rejected = ing.new_sightings(items, providers, history)
     return ing.assign_ids(stages.materialize(fresh), history), rejected
@@ -19,7 +20,7 @@ def _new_rows(spark, payloads, providers, history):
 
 def ingest_vehicle_polls(spark: SparkSession, root: str) -> DataFrame:
     """The rows that landing the stored feed responses appends to the history."""
-    new, _ = _new_rows(spark, read_table(spark, root, "payloads"), read_table(spark, root, "providers"),
+    new, _ = new_rows(spark, read_table(spark, root, "payloads"), read_table(spark, root, "providers"),
                        read_table(spark, root, "observations"))
     return new
 
@@ -29,18 +30,25 @@ def ingest_vehicle_polls_job(spark: SparkSession, payloads_path: str, providers_
     """Append new sightings to the history table (Parquet folder) and quarantine bad items.
 
     The new rows are materialised before the append, so the job never reads what
-    it is writing; running it again on the same landing appends nothing.
+    it is writing; running it again on the same landing appends nothing to either.
     """
     payloads = spark.read.parquet(payloads_path)
     providers = spark.read.parquet(providers_path)
     history = spark.read.schema(OBSERVATIONS).parquet(history_path)
-    new, rejected = _new_rows(spark, payloads, providers, history)
+    new, rejected = new_rows(spark, payloads, providers, history)
     new = stages.materialize(new)
-    rejected.write.mode("append").parquet(quarantine_path)
+    add_rejected(rejected, quarantine_path)
     new.write.mode("append").parquet(history_path)
     return new
 
 
+def add_rejected(rejected: DataFrame, path: str) -> None:
+    """Append rejected items to the quarantine at ``path``, except those of payloads that have items there already."""
+    known = files.read_grown_table(rejected.sparkSession, path, rejected.schema).select("payload_id").distinct()
+    # Written once before the append, which must not read what it is writing.
+    stages.materialize(rejected.join(known, "payload_id", "left_anti").select(rejected.columns)).write.mode("append").parquet(path)
+
+
 def refresh_station_table(spark: SparkSession, root: str) -> DataFrame:
     """The station table after merging the landed station listings."""
     return ing.merge_stations(read_table(spark, root, "stations"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +46,16 @@ def read_stage_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
                        for f in schema.fields])
 
 
+def read_grown_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table that jobs append to; empty before its first rows are written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_json_records(df: DataFrame, path: str, partition_by: list[str] | None = None,
                        mode: str = "errorifexists") -> None:
     """JSON Lines with NULL fields kept."""

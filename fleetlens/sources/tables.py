@@ -116,6 +116,9 @@ _TRIP_START = [
     T.StructField("route_s", T.DoubleType()),
 ]
 
+#: Columns of a stage file of segments, before routes are attached.
+SEGMENT_FILE = T.StructType(_TRIP_START[:10])
+
 #: Columns of the stage files that a publication writes.
 STAGE_FILES: dict[str, T.StructType] = {
     "routed": T.StructType([*_TRIP_START, T.StructField("geometry", T.ArrayType(T.ArrayType(T.DoubleType()))),
