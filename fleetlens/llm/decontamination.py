@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrow_text import bounded, utf8_bytes
+from fleetlens.llm.worker_tables import release_tables
 
 WINDOW = 13
 SAMPLE = 8
@@ -201,7 +202,8 @@ def _search(docs: DataFrame, phrases: Phrases, keep_text: bool) -> DataFrame:
     """Merge the occurrences of ``phrases`` into the columns ``hit_from``, ``hit_to`` and ``items``."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", 6 << 20):
+        release_tables()
+        for batch in bounded(batches, "text", 2 << 20):
             data, borders = utf8_bytes(batch.column("text"))
             starts, _, hashes = word_table(data, borders)
             first = np.searchsorted(starts, borders)

@@ -242,7 +242,8 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             good = [aligned_similarity(*(np.frombuffer(x, "<u4").astype(np.uint64) for x in row)) >= SIMILARITY for row in rows]
             yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(good, pa.bool_())) for c in ("a", "b")], ["a", "b"])
 
-    texts = docs.join(wanted, "doc_id", "left_semi").mapInArrow(words, "doc_id long, words binary")
+    # Written, so that no task runs both Python steps at once and the words are made once for both sides.
+    texts = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(words, "doc_id long, words binary"), "paired-words")
     both = pairs.join(texts.toDF("a", "wa"), "a").join(texts.toDF("b", "wb"), "b")
     return both.select("a", "b", "wa", "wb").mapInArrow(similar, "a long, b long")
 

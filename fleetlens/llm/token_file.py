@@ -126,7 +126,7 @@ class WordEncoder:
     strings, gets the text whole.
     """
 
-    MOST_WORDS = 1_500_000
+    MOST_WORDS = 750_000
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
