@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from fleetlens.llm.worker_tables import release_memory
+
 
 def plain_text(column: pa.Array) -> pa.Array:
     """The column as ``large_string`` with null as the empty text.
@@ -49,6 +51,8 @@ def bounded(batches: Iterator[pa.RecordBatch], columns: str | list[str], max_byt
             stop = max(start + 1, int(np.searchsorted(ends, done + max_bytes, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # The worker may wait for its next task for long.
+    release_memory()
 
 
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")

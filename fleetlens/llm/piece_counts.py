@@ -52,29 +52,32 @@ class PieceCounter:
                     ends.append(False)
                 node = children[node][byte]
             ends[node] = node > 0
-        self.next = np.zeros((len(children), 256), np.int32)
-        self.taken = np.zeros((len(children), 256), np.uint16)
-        self.left = np.zeros(len(children), np.int64)
-        link = np.zeros(len(children), np.int64)
-        level, taken = [0], np.zeros(len(children), np.int64)
+        # A node without children is a whole piece: reaching it takes that piece and leads back to the root, so it needs no row.
+        row = (np.cumsum([bool(c) for c in children]) - 1).tolist()
+        rows = row[-1] + 1
+        self.next = np.zeros((rows, 256), np.int32)
+        self.taken = np.zeros((rows, 256), np.uint16)
+        self.left = np.zeros(rows, np.int64)
+        link, taken, level = np.zeros(rows, np.int64), np.zeros(rows, np.int64), [0]
         while level:
             for node in level:
+                at = row[node]
                 if node and ends[node]:
-                    taken[node] = 1
+                    taken[at] = 1
                 elif node:
-                    parent, byte = parents[node], labels[node]
-                    taken[node] = taken[parent] + self.taken[link[parent], byte]
-                    link[node] = self.next[link[parent], byte]
+                    parent, byte = row[parents[node]], labels[node]
+                    taken[at] = taken[parent] + self.taken[link[parent], byte]
+                    link[at] = self.next[link[parent], byte]
                 if node:
-                    self.next[node] = self.next[link[node]]
-                    self.taken[node] = taken[node] + self.taken[link[node]]
-                    self.left[node] = taken[node] + self.left[link[node]]
-                if children[node]:
-                    to = list(children[node])
-                    self.next[node, to] = list(children[node].values())
-                    self.taken[node, to] = 0
-            level = [child for node in level for child in children[node].values()]
-        self.start = children[0][32]
+                    self.next[at] = self.next[link[at]]
+                    self.taken[at] = taken[at] + self.taken[link[at]]
+                    self.left[at] = taken[at] + self.left[link[at]]
+                to = list(children[node])
+                self.next[at, to] = [row[c] if children[c] else 0 for c in children[node].values()]
+                self.taken[at, to] = [not children[c] for c in children[node].values()]
+            level = [c for node in level for c in children[node].values() if children[c]]
+        space = children[0][32]
+        self.start, self.started = (row[space], 0) if children[space] else (0, 1)
 
     def count(self, words: pa.Array) -> np.ndarray:
         """Pieces of each word; an empty word has none."""
@@ -82,7 +85,7 @@ class PieceCounter:
         lengths = np.diff(borders)
         order = np.argsort(-lengths, kind="stable")
         starts, sizes = borders[order], lengths[order]
-        node, total = np.full(len(order), self.start, np.int64), np.zeros(len(order), np.int64)
+        node, total = np.full(len(order), self.start, np.int64), np.full(len(order), self.started, np.int64)
         most = int(sizes[0]) if len(sizes) else 0
         for k in range(min(most, LONG_WORD)):
             n = np.searchsorted(-sizes, -k)

@@ -6,6 +6,7 @@ worker keeps those of its current step only.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Hashable
 from typing import Any
 
@@ -23,6 +24,14 @@ def table_for(key: Hashable, build: Callable[[], Any]) -> Any:
 
 
 def release_tables() -> None:
-    """Free the kept table and Arrow's unused memory; for steps that need no table but much room."""
+    """Free the kept table and unused memory; for steps that need no table but much room."""
     _kept.clear()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give memory that is free but still held by Arrow and the C library back to the system."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
