@@ -18,8 +18,14 @@ from fleetlens.llm.components import stored
 from fleetlens.session import scratch_path
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let Spark hand documents to Python in batches of a few megabytes; its default of 10,000 rows takes much memory on both sides."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without a recognisable language, and fill in missing language labels."""
+    small_batches(spark)
     net = language_id.train(language_id.labelled_windows(docs))
     found = language_id.predict_language(docs, net).where(F.col("lang_pred") != language_id.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
@@ -27,6 +33,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one row of each class of near-duplicates: the one with the least ``doc_id``, or any if none has one."""
+    small_batches(spark)
     # Ids may repeat or be missing. The rows' own numbers are written once, as they could differ in a second run.
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     classes = near_duplicates.near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
@@ -40,12 +47,14 @@ def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str)
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
+    small_batches(spark)
     benchmark = spark.read.parquet(f"{tables}/benchmark.parquet")
     return decontamination.contamination(docs, benchmark).where("not contaminated").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Choose and repeat documents to the target weights of length, language and source."""
+    small_batches(spark)
     counted = piece_counts.count_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     chosen = mixture.mix(queries.with_length_band(counted), queries.MIX_LEVELS, queries.TARGET_WEIGHTS, tokens="n_pieces")
     return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
@@ -53,6 +62,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Write the token file and return where each document lies in it."""
+    small_batches(spark)
     path = scratch_path(spark, "token-file")
     token_file.write_token_file(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return token_file.read_token_file(spark, path)
