@@ -17,7 +17,8 @@ def new_sightings(items: DataFrame, providers: DataFrame, history: DataFrame) ->
     Accepted items of a known provider are reduced to one per (provider, vehicle,
     poll time): the lowest ``payload_id``, then the first in document order. Keys
     already stored are dropped, so replaying a landing adds nothing. Returns
-    ``(new_rows, rejected)``; new rows lack ``obs_id`` (see ``assign_ids``).
+    ``(new_rows, rejected)``; new rows lack ``obs_id`` (see ``assign_ids``) and have
+    ``payload_id`` and ``pos``, which say where they come from.
     """
     known = providers.select("provider_id").distinct()
     tagged = (items.join(known.withColumn("_known", F.lit(True)), "provider_id", "left")
@@ -25,7 +26,7 @@ def new_sightings(items: DataFrame, providers: DataFrame, history: DataFrame) ->
                                                 F.when(F.col("_known").isNull(), F.lit("unknown_provider")))))
     ok = tagged.filter(F.col("reason").isNull())
     best = (ok.groupBy(*KEY_TS).agg(F.min(F.struct("payload_id", "pos", "lat", "lon")).alias("_b"))
-            .select(*KEY_TS, F.col("_b.lat").alias("lat"), F.col("_b.lon").alias("lon")))
+            .select(*KEY_TS, "_b.*"))
     # Only stored rows within the batch's poll times can collide: the range filter
     # reaches the history scan (row-group statistics, date partitions).
     lo, hi = ok.agg(F.min("ts"), F.max("ts")).first()
@@ -37,14 +38,32 @@ def new_sightings(items: DataFrame, providers: DataFrame, history: DataFrame) ->
     return fresh, rejected
 
 
-def assign_ids(fresh: DataFrame, history: DataFrame) -> DataFrame:
-    """Give new rows ids above every stored id.
+def lowest_versions(versions: DataFrame) -> DataFrame:
+    """One row per sighting of several ``versions``: the position from the lowest ``payload_id``, then the
+    first in document order, under the sighting's first id."""
+    best = F.min(F.struct("payload_id", "pos", "lat", "lon")).alias("_b")
+    return versions.groupBy(*KEY_TS).agg(F.min("obs_id").alias("obs_id"), best).select("*", "_b.*").select(*OBS_COLUMNS)
+
+
+def earlier_versions(fresh: DataFrame, versions: DataFrame) -> DataFrame:
+    """The rows of ``fresh`` that ``versions`` lacks, or has from a higher ``payload_id`` only."""
+    lo, hi = fresh.agg(F.min("ts"), F.max("ts")).first()
+    if lo is None:
+        return fresh
+    version = F.struct("payload_id", "pos")
+    known = versions.filter(F.col("ts").between(ntz_literal(lo), ntz_literal(hi))).groupBy(*KEY_TS).agg(F.min(version).alias("_known"))
+    return (fresh.join(known, KEY_TS, "left").where(F.col("_known").isNull() | (version < F.col("_known")))
+            .select(*fresh.columns))
+
+
+def assign_ids(fresh: DataFrame, history: DataFrame, *keep: str) -> DataFrame:
+    """Give new rows ids above every stored id; columns ``keep`` stay with them.
 
     ``fresh`` must be materialised (checkpointed) first so its partitioning and
     row order, and therefore ``monotonically_increasing_id``, are stable.
     """
     top = history.agg(F.coalesce(F.max("obs_id"), F.lit(0)).alias("m")).first()["m"]
-    return fresh.withColumn("obs_id", F.lit(int(top) + 1) + F.monotonically_increasing_id()).select(*OBS_COLUMNS)
+    return fresh.withColumn("obs_id", F.lit(int(top) + 1) + F.monotonically_increasing_id()).select(*OBS_COLUMNS, *keep)
 
 
 def merge_stations(stations: DataFrame, listings: DataFrame) -> DataFrame:

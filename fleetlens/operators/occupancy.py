@@ -1,16 +1,17 @@
 """Counting vehicles or trips in progress at regular sampling instants.
 
 A time spine starts at the earliest start and steps by a fixed interval while
-strictly before the second-latest start (ties count as separate rows). Instead
-of a range join of intervals against instants (a nested loop), each interval is
-expanded to the tick numbers it covers and counted with an equi-grouping. A
-vehicle's segments tile its timeline, so the expansion is bounded by vehicles
-times ticks.
+strictly before the second-latest start (ties count as separate rows). Vehicles are
+counted by events: the intervals of a vehicle are cut to what its earlier ones don't
+cover, each adds one at its first instant and takes one off after its last, and a
+running sum gives the number at every instant. Work grows with the intervals, not
+with vehicles times instants. Only jobs that need the rows themselves at each instant
+expand intervals (``covered_ticks``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.calendar import calendar_keys, micros_between, ntz_literal
@@ -56,10 +57,8 @@ def tick_ts(t0, k: Column, step_us: int) -> Column:
     return F.timestamp_add("MICROSECOND", k * F.lit(step_us), ntz_literal(t0))
 
 
-def covered_ticks(df: DataFrame, t0, n_ticks: int, step_us: int, closed_end: bool,
-                  start: str = "start_ts", end: str = "end_ts") -> DataFrame:
-    """Explode each row into the tick numbers ``k`` with ``start <= t_k`` and
-    ``t_k <= end`` (closed) or ``t_k < end`` (open). Rows with a NULL end cover none."""
+def _tick_range(t0, n_ticks: int, step_us: int, closed_end: bool, start: str, end: str) -> tuple[Column, Column, Column]:
+    """First and last tick number that a row covers, and whether it covers any."""
     origin = ntz_literal(t0)
     a = micros_between(origin, F.col(start))
     b = micros_between(origin, F.col(end))
@@ -67,9 +66,27 @@ def covered_ticks(df: DataFrame, t0, n_ticks: int, step_us: int, closed_end: boo
     last = _floor_div(b, step_us) if closed_end else _ceil_div(b, step_us) - 1
     last = F.least(last, F.lit(n_ticks - 1).cast("long"))
     # least/greatest skip NULLs, so a missing start or end must be excluded explicitly.
-    ok = F.col(start).isNotNull() & F.col(end).isNotNull() & (first <= last)
-    ks = F.when(ok, F.sequence(first, last))
-    return df.withColumn("k", F.explode(ks))
+    return first, last, F.col(start).isNotNull() & F.col(end).isNotNull() & (first <= last)
+
+
+def covered_ticks(df: DataFrame, t0, n_ticks: int, step_us: int, closed_end: bool,
+                  start: str = "start_ts", end: str = "end_ts") -> DataFrame:
+    """Explode each row into the tick numbers ``k`` with ``start <= t_k`` and
+    ``t_k <= end`` (closed) or ``t_k < end`` (open). Rows with a NULL end cover none."""
+    first, last, ok = _tick_range(t0, n_ticks, step_us, closed_end, start, end)
+    return df.withColumn("k", F.explode(F.when(ok, F.sequence(first, last))))
+
+
+def fleet_changes(intervals: DataFrame, t0, n_ticks: int, step_us: int, closed_end: bool,
+                  key: tuple[str, ...], group: list[str]) -> DataFrame:
+    """``(group..., k, change)``: by how much the number of active ``key`` differs from the tick before."""
+    first, last, ok = _tick_range(t0, n_ticks, step_us, closed_end, "start_ts", "end_ts")
+    # One row per first tick: however many intervals a vehicle has, its window holds no more rows than there are ticks.
+    spans = intervals.where(ok).select(*key, first.alias("first"), last.alias("last")).groupBy(*key, "first").agg(F.max("last").alias("last"))
+    earlier = Window.partitionBy(*key).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("first", F.greatest("first", F.max("last").over(earlier) + 1)).where("first <= last")
+    ends = F.array(F.struct(F.col("first").alias("k"), F.lit(1).alias("change")), F.struct((F.col("last") + 1).alias("k"), F.lit(-1).alias("change")))
+    return spans.select(*group, F.inline(ends)).groupBy(*group, "k").agg(F.sum("change").alias("change"))
 
 
 def fleet_at_ticks(intervals: DataFrame, step_us: int, closed_end: bool,
@@ -84,27 +101,21 @@ def fleet_at_ticks(intervals: DataFrame, step_us: int, closed_end: bool,
     src = bounds_from if bounds_from is not None else intervals
     t0, t_stop = spine_bounds(src)
     n_ticks = tick_count(t0, t_stop, step_us)
-    spark = intervals.sparkSession
-    if n_ticks == 0:
-        active = intervals.limit(0).withColumn("k", F.lit(0).cast("long"))
-    else:
-        active = covered_ticks(intervals, t0, n_ticks, step_us, closed_end)
-    distinct = active.select("k", *key).distinct()
     # The spine: tick numbers 0..n-1 (its size is the period over the step).
-    ticks = spark.range(0, n_ticks).withColumnRenamed("id", "k")
+    grid = intervals.sparkSession.range(0, n_ticks).withColumnRenamed("id", "k")
+    group = ["provider_id"] if by_provider else []
     if by_provider:
-        per = distinct.groupBy("k", "provider_id").agg(F.count(F.lit(1)).alias("n"))
-        providers = src.select("provider_id").distinct()
-        grid = providers.withColumn("k", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_ticks - 1).cast("long")))) \
-            if n_ticks > 0 else providers.withColumn("k", F.lit(0).cast("long")).limit(0)
-        per_full = grid.join(per, on=["k", "provider_id"], how="left") \
-            .select("k", "provider_id", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
-        total = per_full.groupBy("k").agg(F.sum("n").cast("long").alias("n")) \
-            .select("k", F.lit(None).cast("int").alias("provider_id"), "n")
-        out = per_full.unionByName(total)
+        ticks = F.sequence(F.lit(0).cast("long"), F.lit(max(n_ticks, 1) - 1).cast("long"))
+        grid = src.select("provider_id").distinct().withColumn("k", F.explode(ticks)).where(F.col("k") < n_ticks)
+    if n_ticks == 0:
+        out = grid.withColumn("n", F.lit(0).cast("long"))
     else:
-        per = distinct.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-        out = ticks.join(per, on="k", how="left").select("k", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+        changes = fleet_changes(intervals, t0, n_ticks, step_us, closed_end, key, group)
+        so_far = Window.partitionBy(*group).orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+        out = grid.join(changes, [*group, "k"], "left").select(*group, "k", F.coalesce(F.sum("change").over(so_far), F.lit(0)).alias("n"))
+    if by_provider:
+        total = out.groupBy("k").agg(F.sum("n").alias("n")).select(F.lit(None).cast("int").alias("provider_id"), "k", "n")
+        out = out.unionByName(total)
     return out.withColumn("tick_ts", tick_ts(t0, F.col("k"), step_us)).drop("k")
 
 

@@ -174,57 +174,6 @@ def grid_cells_in_zones(zones: DataFrame, cell_lat: float = 0.005, cell_lon: flo
         .select(F.col("cell_i").cast("int").alias("cell_i"), F.col("cell_j").cast("int").alias("cell_j"), "lat", "lon")
 
 
-# --- Clipping to a rectangle --------------------------------------------------
-
-def _clip_stage(axis: int, bound: float, keep_ge: bool) -> str:
-    """SQL lambda body clipping open ring ``r`` to one half-plane (Sutherland-Hodgman)."""
-    op = ">=" if keep_ge else "<="
-    o = 1 - axis
-    c, p = "r[i]", "r[(i + size(r) - 1) % size(r)]"
-    inside_c, inside_p = f"({c}[{axis}] {op} {bound!r})", f"({p}[{axis}] {op} {bound!r})"
-    t = f"(({bound!r} - {p}[{axis}]) / ({c}[{axis}] - {p}[{axis}]))"
-    other = f"({p}[{o}] + {t} * ({c}[{o}] - {p}[{o}]))"
-    cross = f"array({bound!r}D, {other})" if axis == 0 else f"array({other}, {bound!r}D)"
-    empty = "CAST(array() AS array<array<double>>)"
-    return (f"CASE WHEN size(r) = 0 THEN r ELSE flatten(transform(sequence(0, size(r) - 1), i -> "
-            f"CASE WHEN {inside_c} AND {inside_p} THEN array({c}) "
-            f"WHEN {inside_c} THEN array({cross}, {c}) "
-            f"WHEN {inside_p} THEN array({cross}) ELSE {empty} END)) END")
-
-
-def _area_sql(r: str) -> str:
-    """Absolute shoelace area of an open ring (degrees squared)."""
-    return (f"abs(aggregate(sequence(0, greatest(size({r}) - 1, 0)), 0D, (acc, i) -> "
-            f"CASE WHEN size({r}) < 3 THEN acc ELSE acc + {r}[i][0] * {r}[(i + 1) % size({r})][1] "
-            f"- {r}[(i + 1) % size({r})][0] * {r}[i][1] END) / 2)")
-
-
-def clip_to_rectangle(zones: DataFrame, lon_min: float, lon_max: float, lat_min: float, lat_max: float) -> DataFrame:
-    """Intersect each zone's parts with a rectangle.
-
-    Every ring (outer and holes) is clipped separately against the four
-    half-planes; because the rectangle is convex, ``(outer - holes) ∩ R`` equals
-    ``(outer ∩ R) - (holes ∩ R)``. Concave rings may keep zero-width bridges along
-    the rectangle's edge, which change neither area nor membership. Returns
-    ``(zone_id, polygons, area)`` for zones whose clipped area is positive.
-    """
-    parts = zones.select("zone_id", F.posexplode("polygons").alias("part_no", "rings"))
-    open_rings = F.expr("transform(rings, r -> slice(r, 1, greatest(size(r) - 1, 0)))")
-    df = parts.withColumn("_r", open_rings)
-    for axis, bound, ge in [(0, lon_min, True), (0, lon_max, False), (1, lat_min, True), (1, lat_max, False)]:
-        df = df.withColumn("_r", F.expr(f"transform(_r, r -> {_clip_stage(axis, bound, ge)})"))
-    df = df.withColumn("_areas", F.expr(f"transform(_r, r -> {_area_sql('r')})"))
-    df = df.withColumn("part_area", F.expr(
-        "element_at(_areas, 1) - aggregate(slice(_areas, 2, greatest(size(_areas) - 1, 0)), 0D, (a, x) -> a + x)"))
-    closed = F.expr("transform(filter(zip_with(_r, _areas, (r, a) -> named_struct('r', r, 'a', a)), "
-                    "x -> x.a > 0), x -> concat(x.r, array(x.r[0])))")
-    kept = (df.filter(F.expr("element_at(_areas, 1) > 0") & (F.col("part_area") > 0))
-            .withColumn("rings", closed))
-    return (kept.groupBy("zone_id")
-            .agg(F.sort_array(F.collect_list(F.struct("part_no", "rings"))).alias("_p"), F.sum("part_area").alias("area"))
-            .select("zone_id", F.transform("_p", lambda x: x["rings"]).alias("polygons"), "area"))
-
-
 # --- Polling grid -------------------------------------------------------------
 
 def coverage_grid(zones: DataFrame, radius_m: float = 500.0, deg_per_m: float = 0.0000089,

@@ -9,6 +9,7 @@ from fleetlens.config import Settings
 from fleetlens.functions.calendar import seconds_between
 from fleetlens.operators import public as pub
 from fleetlens.operators import spatial as sp
+from fleetlens.operators.clipping import clip_to_rectangle
 from fleetlens.plans import stages
 from fleetlens.sources.tables import read_table
 
@@ -161,7 +162,7 @@ def clip_zones(spark: SparkSession, root: str) -> DataFrame:
     """The zone start layer cut to the inner-city envelope; counts stay unscaled."""
     layer = zone_start_layer(spark, root)
     lon_min, lon_max, lat_min, lat_max = CLIP_BOX
-    clipped = sp.clip_to_rectangle(layer.select("zone_id", "polygons"), lon_min, lon_max, lat_min, lat_max)
+    clipped = clip_to_rectangle(layer.select("zone_id", "polygons"), lon_min, lon_max, lat_min, lat_max)
     return layer.select("zone_id", "n_trips").join(clipped, "zone_id").select("zone_id", "n_trips", "polygons")
 
 

@@ -1,5 +1,6 @@
-"""Tick expansion against an inequality check per instant."""
+"""Counts at instants against an inequality check per instant."""
 
+import random
 from datetime import datetime, timedelta
 
 from fleetlens.operators import occupancy as occ
@@ -37,6 +38,19 @@ def test_counts_match_brute_force(spark):
         assert got == brute(rows, h, closed)
 
 
+def test_overlapping_intervals_of_a_vehicle_count_once(spark):
+    rnd = random.Random(4)
+    minute = timedelta(minutes=1)
+    rows = []
+    for _ in range(300):
+        start = T0 + rnd.randrange(3000) * minute
+        rows.append((rnd.randrange(2), rnd.choice("abcd"), start, start + rnd.randrange(400) * minute))
+    df = spark.createDataFrame(rows, SCHEMA)
+    for closed in (True, False):
+        got = {(r.tick_ts, r.provider_id): r.n for r in occ.fleet_at_ticks(df, occ.HOUR_US, closed_end=closed).collect()}
+        assert got == brute(rows, timedelta(hours=1), closed)
+
+
 def test_ties_at_the_end_and_tiny_inputs(spark):
     h = timedelta(hours=1)
     rows = [(0, "a", T0, T0 + h), (0, "b", T0 + 3 * h, T0 + 4 * h), (0, "c", T0 + 3 * h, T0 + 4 * h)]

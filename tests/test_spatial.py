@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import haversine_m
 from fleetlens.operators import spatial as sp
+from fleetlens.operators.clipping import clip_polygon, clip_to_rectangle, signed_area
 
 # Made-up planning areas: a square with a square hole, an enclave filling the
 # hole, a neighbour sharing an edge, and a two-part zone.
@@ -67,7 +68,7 @@ def test_assign_zone_left_keeps_outside_points(spark):
 
 def test_clip_area_and_membership(spark):
     z = zones(spark).filter(F.col("zone_id") == "A").select("zone_id", "polygons")
-    out = sp.clip_to_rectangle(z, 0.5, 3.0, 0.5, 1.5).first()
+    out = clip_to_rectangle(z, 0.5, 3.0, 0.5, 1.5).first()
     # Rectangle area 2.5*1.0 minus the hole's part (1x0.5).
     assert math.isclose(out.area, 2.5 - 0.5, rel_tol=1e-9)
     clipped = spark.createDataFrame([("A", "g", "n", "d", out.polygons)],
@@ -80,6 +81,36 @@ def test_clip_area_and_membership(spark):
     assert inside == {(0.75, 1.0), (1.0, 1.25), (2.5, 1.5)}
 
 
+def inside(x, y, rings):
+    (outer, _), holes = ring_status(x, y, rings[0]), [ring_status(x, y, h)[0] for h in rings[1:]]
+    return outer and not any(holes)
+
+
+def test_a_zone_cut_across_its_arms_falls_into_two():
+    arms = [[0.0, 0.0], [6.0, 0.0], [6.0, 4.0], [4.0, 4.0], [4.0, 1.0], [2.0, 1.0], [2.0, 4.0], [0.0, 4.0], [0.0, 0.0]]
+    parts = clip_polygon([arms], -1.0, 7.0, 2.0, 3.0)
+    assert sorted((min(p[0]), max(p[0])) for p in parts) == [([0.0, 2.0], [2.0, 3.0]), ([4.0, 2.0], [6.0, 3.0])]
+    # Cut along the edge between the arms, which lies on the rectangle's border.
+    assert len(clip_polygon([arms], -1.0, 7.0, 1.0, 3.0)) == 2
+
+
+def test_clipping_keeps_membership_of_random_zones():
+    rnd = random.Random(11)
+    for _ in range(60):
+        turns = [2 * math.pi * k / 24 for k in range(24)]
+        outer = [[math.cos(t) * r, math.sin(t) * r] for t in turns for r in [rnd.uniform(1.0, 4.0)]]
+        hole = [[math.cos(t) * r, math.sin(t) * r] for t in turns[::3] for r in [rnd.uniform(0.2, 0.9)]]
+        rings = [[*r, r[0]] for r in (outer[::rnd.choice([1, -1])], hole[::rnd.choice([1, -1])])]
+        west, south = rnd.uniform(-3, 0.5), rnd.uniform(-3, 0.5)
+        east, north = west + rnd.uniform(0.3, 4), south + rnd.uniform(0.3, 4)
+        parts = clip_polygon(rings, west, east, south, north)
+        for _ in range(200):
+            x, y = rnd.uniform(-4, 4), rnd.uniform(-4, 4)
+            want = inside(x, y, rings) and west < x < east and south < y < north
+            assert sum(inside(x, y, part) for part in parts) == want
+        assert all(signed_area(part[0][:-1]) > 0 for part in parts)
+
+
 def test_catchment_matches_brute_force(spark):
     rnd = random.Random(3)
     pts = [(52.5 + rnd.random() * 0.01, 13.4 + rnd.random() * 0.01) for _ in range(300)]
