@@ -58,13 +58,15 @@ def _passages(said: Column, form: Column, most: float) -> Column:
     hits = F.filter(F.transform(said, lambda pair, at: F.when(F.array_contains(form["pairs"], pair), at)), lambda at: at.isNotNull())
 
     def from_hits(hits: Column) -> Column:
-        def passage(at: Column, reach: float) -> Column:
-            end = F.array_max(F.filter(hits, lambda other: other < at + F.size(form["pairs"]) * reach)) + 1
+        def passage(at: Column, nth: Column, reach: float) -> Column:
+            # A passage of so many word pairs has no more hits than that, so only the next ones are looked at.
+            size = F.size(form["pairs"]) * reach
+            end = F.array_max(F.filter(F.slice(hits, nth + 1, F.ceil(size).cast("int")), lambda other: other < at + size)) + 1
             score = _dice(form["pairs"], F.array_distinct(F.slice(said, at + 1, end - at)))
             return F.struct(at.alias("at"), end.alias("end"), score.alias("score"), form["name"].alias("name"))
 
         # Words can be added to a notice, such as a holder's name.
-        return F.flatten(F.transform(hits, lambda at: F.array(*[passage(at, reach) for reach in (1.0, (1 + most) / 2, most)])))
+        return F.flatten(F.transform(hits, lambda at, nth: F.array(*[passage(at, nth, reach) for reach in (1.0, (1 + most) / 2, most)])))
 
     return F.flatten(F.transform(F.array(hits), from_hits))
 

@@ -65,8 +65,9 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, float]]
     is replaced. Rows with the same ``doc_id`` are chosen alike.
     """
     places = [f"_level{k}" for k in range(len(levels))]
-    weights = {place: weights.get(level, {}) for place, level in zip(places, levels)}
-    docs = docs.drop("copies").withColumns({place: F.coalesce(F.col(level).cast("string"), F.lit("(none)")) for place, level in zip(places, levels)})
+    # The mark before each value tells null from any text.
+    weights = {place: {f"={value}": weight for value, weight in weights.get(level, {}).items()} for place, level in zip(places, levels)}
+    docs = docs.drop("copies").withColumns({place: F.coalesce(F.concat(F.lit("="), F.col(level).cast("string")), F.lit("")) for place, level in zip(places, levels)})
     sizes = stored(docs.select(*places, "doc_id", F.coalesce(F.col(tokens).cast("long"), F.lit(0)).alias("n")), "lengths")
     leaves = leaf_budgets(sizes.groupBy(*places).agg(F.sum("n").alias("available")), places, weights, total, max_epochs)
     epochs = F.when(F.col("available") > 0, F.floor(F.col("budget") / F.col("available") + 1e-9)).otherwise(0)
@@ -80,6 +81,6 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, float]]
     last = drawn.join(sums, [*places, "bucket"]).where("before < rest and before + tokens >= rest")
     within = Window.partitionBy(*places, "bucket").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     last = last.withColumn("before", F.col("before") + F.coalesce(F.sum("n").over(within), F.lit(0))).where("before < rest")
-    cuts = stored(leaves.join(last.groupBy(*places).agg(F.max("order").alias("cut")), places, "left").select(*places, "epochs", "cut"), "cuts")
-    copies = F.col("epochs") + F.coalesce(order <= F.col("cut"), F.lit(False)).cast("int")
-    return docs.join(cuts, places).withColumn("copies", copies.cast("int")).where("copies > 0").drop(*places, "epochs", "cut")
+    cuts = stored(leaves.join(last.groupBy(*places).agg(F.max("order").alias("cut")), places, "left").select(*places, F.col("epochs").alias("_epochs"), F.col("cut").alias("_cut")), "cuts")
+    copies = F.col("_epochs") + F.coalesce(F.xxhash64(F.lit(seed), "_epochs", "doc_id") <= F.col("_cut"), F.lit(False)).cast("int")
+    return docs.join(cuts, places).withColumn("copies", copies.cast("int")).where("copies > 0").drop(*places, "_epochs", "_cut")

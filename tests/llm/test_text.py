@@ -126,6 +126,16 @@ def test_mixture_meets_weights_and_passes_on_shortages(spark):
     assert mixture.mix(table.limit(0), ["lang"], {}).count() == 0
 
 
+def test_mixture_keeps_columns_and_tells_null_from_text(spark):
+    rows = [(k, source, 10, 7, "x") for k, source in enumerate([None] * 20 + ["(none)"] * 20)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, n_tokens long, epochs long, cut string")
+    chosen = mixture.mix(table, ["source"], {"source": {"(none)": 3}}, total=200)
+    assert chosen.columns == [*table.columns, "copies"]
+    found = chosen.collect()
+    assert {(r.epochs, r.cut) for r in found} == {(7, "x")}
+    assert [sum(r.copies for r in found if r.source == s) for s in (None, "(none)")] == [5, 15]
+
+
 def test_fingerprints_follow_edits():
     rng = random.Random(3)
     texts = [" ".join(rng.choice(["alpha", "beta", "gamma", "delta"]) + str(rng.randrange(99)) for _ in range(n)) for n in (100, 400, 3000, 20000) for _ in range(5)]
