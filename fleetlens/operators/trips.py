@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.config import Settings
-from fleetlens.functions.calendar import floor_minutes, seconds_between
+from fleetlens.functions.calendar import floor_minutes, ntz_literal, seconds_between
 from fleetlens.functions.geo import haversine_m, round_half_even
 from fleetlens.operators.segments import SEGMENT_COLUMNS, in_box
 
@@ -59,6 +61,22 @@ def without_long_trips(routed: DataFrame, settings: Settings = Settings()) -> Da
     return routed.filter(~F.coalesce(too_long, F.lit(False)))
 
 
+def within_period(df: DataFrame, start: datetime | None = None, end: datetime | None = None, closed: str = "both",
+                  ts: str = "start_ts") -> DataFrame:
+    """Rows whose ``ts`` lies between ``start`` and ``end``; an end that isn't given doesn't bound.
+
+    ``closed`` says which of the two instants belong to the period: ``both``,
+    ``start``, ``end`` or ``neither``.
+    """
+    if closed not in ("both", "start", "end", "neither"):
+        raise ValueError(f"closed must be both, start, end or neither, not {closed!r}")
+    if start is not None:
+        df = df.filter(F.col(ts) >= ntz_literal(start) if closed in ("both", "start") else F.col(ts) > ntz_literal(start))
+    if end is not None:
+        df = df.filter(F.col(ts) <= ntz_literal(end) if closed in ("both", "end") else F.col(ts) < ntz_literal(end))
+    return df
+
+
 def plausible_trips(routed: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The fused cleaning filter: trips in the city box, at most a day long, after
     the study start, longer than the minimum distance and slower than the maximum
@@ -95,9 +113,13 @@ def clean_trips(routed: DataFrame, settings: Settings = Settings()) -> DataFrame
     return kept.select(*TRIP_COLUMNS)
 
 
-def pseudonym(secret: str, *cols: str):
-    """A salted SHA-256 pseudonym (32 hex digits) of the given columns."""
-    return F.substring(F.sha2(F.concat_ws("|", F.lit(secret), *[F.col(c).cast("string") for c in cols]), 256), 1, 32)
+def with_pseudonym(df: DataFrame, secret: str, *cols: str) -> DataFrame:
+    """Add ``trip_id``, a salted SHA-256 pseudonym (32 hex digits) of the given columns.
+
+    The secret is read from a table of one row, so query plans and event logs don't show it.
+    """
+    salt = df.sparkSession.createDataFrame([(secret,)], "salt string").scalar()
+    return df.withColumn("trip_id", F.substring(F.sha2(F.concat_ws("|", salt, *[F.col(c).cast("string") for c in cols]), 256), 1, 32))
 
 
 def coarsen(df: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -112,14 +134,14 @@ def coarsen(df: DataFrame, settings: Settings = Settings()) -> DataFrame:
 def pseudonymize_raw(routed: DataFrame, secret: str, settings: Settings = Settings()) -> DataFrame:
     """All inferred trips of every provider, coarse and without identities."""
     trips = routed.filter(F.col("mode") == "trip")
-    out = coarsen(trips.withColumn("trip_id", pseudonym(secret, "provider_id", "vehicle_id", "obs_id")), settings)
+    out = coarsen(with_pseudonym(trips, secret, "provider_id", "vehicle_id", "obs_id"), settings)
     return out.select("trip_id", "start_ts", "end_ts", *ENDPOINTS, "distance_m")
 
 
 def pseudonymize_clean(trips: DataFrame, secret: str, settings: Settings = Settings()) -> DataFrame:
     """Clean trips without the private provider, coarse, keeping distance, duration and speed."""
     kept = trips.filter(F.col("provider_id") != settings.private_provider)
-    out = coarsen(kept.withColumn("trip_id", pseudonym(secret, "provider_id", "vehicle_id", "obs_id")), settings)
+    out = coarsen(with_pseudonym(kept, secret, "provider_id", "vehicle_id", "obs_id"), settings)
     return out.select("trip_id", "start_ts", "end_ts", *ENDPOINTS, "distance_m", "duration_s", "speed_kmh")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from fleetlens.operators import occupancy as occ
 from fleetlens.operators import trips as tr
 from fleetlens.plans import stages
 
+#: June, the month that the yearly comparison looks at.
+STUDY_PERIOD = (datetime(2026, 6, 1), datetime(2026, 7, 1))
+
 
 def daily_available_fleet_of(available: DataFrame) -> DataFrame:
     out = occ.fleet_at_ticks(available, occ.DAY_US, closed_end=True)
@@ -45,18 +50,42 @@ def hourly_parked_vehicles(spark: SparkSession, root: str) -> DataFrame:
     return occ.with_tick_calendar(out)
 
 
-def utilization_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Share of the median available fleet on a clean trip at each hourly instant."""
-    routed = _routed(spark, root)
-    trips = stages.clean_of(routed)
+def utilization_of(trips: DataFrame, medians: DataFrame) -> DataFrame:
+    """``trips`` in progress at hourly instants, as a share of the median fleet in ``medians``."""
     in_use = occ.fleet_at_ticks(trips, occ.HOUR_US, closed_end=False)
-    med = median_available_fleet(spark, root, routed).withColumnRenamed("provider_id", "_p")
+    med = medians.withColumnRenamed("provider_id", "_p")
     return (in_use.join(med, in_use["provider_id"].eqNullSafe(med["_p"]), "left")
             .select("tick_ts", "provider_id", F.hour("tick_ts").alias("dhour"),
                     F.col("n").alias("n_in_use"), F.col("median_vehicles").alias("fleet_median"),
                     F.try_divide(F.col("n"), F.col("median_vehicles")).alias("rate")))
 
 
+def utilization_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the median available fleet on a clean trip at each hourly instant."""
+    routed = _routed(spark, root)
+    return utilization_of(stages.clean_of(routed), median_available_fleet(spark, root, routed))
+
+
+def utilization_summary(rates: DataFrame) -> DataFrame:
+    """Spread of the hourly rates per provider and in total; a group has as many rows as the period has hours."""
+    rate = F.col("rate")
+    quartiles = F.percentile(rate, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")
+    out = rates.groupBy("provider_id").agg(F.count(F.lit(1)).alias("n_ticks"), F.avg(rate).alias("mean"), F.stddev_samp(rate).alias("std"),
+                                           F.min(rate).alias("min"), quartiles, F.max(rate).alias("max"))
+    return out.select("provider_id", "n_ticks", "mean", "std", "min", *[F.get("q", F.lit(k)).alias(p) for k, p in enumerate(("p25", "p50", "p75"))], "max")
+
+
+def study_period_utilization(spark: SparkSession, root: str, start: datetime = STUDY_PERIOD[0], end: datetime = STUDY_PERIOD[1]) -> DataFrame:
+    """How strongly the fleet is used in a study period: the spread of its hourly utilisation.
+
+    Trips that start exactly at either end are left out. The fleet is the median of the
+    whole history, so that periods can be compared.
+    """
+    routed = _routed(spark, root)
+    trips = stages.materialize(tr.within_period(stages.clean_of(routed), start, end, closed="neither"))
+    return utilization_summary(utilization_of(trips, median_available_fleet(spark, root, routed)))
+
+
 def hourly_utilization_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean utilisation per hour of day, per provider and in total."""
     return (utilization_rate(spark, root).groupBy("dhour", "provider_id")

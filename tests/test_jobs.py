@@ -43,6 +43,11 @@ def test_daily_export_overwrites_only_its_partition(spark, small_dir, tmp_out):
     parts = [d for d in first if d.startswith("date=")]
     assert parts == ["date=2026-06-06"]
     assert spark.read.json(target).count() == history_jobs.daily_export(spark, small_dir).count()
+    # The day's sightings have been removed from the history since.
+    empty = os.path.join(tmp_out, "tables")
+    spark.createDataFrame([], OBSERVATIONS).write.parquet(f"{empty}/observations.parquet")
+    history_jobs.daily_export_job(spark, empty, target)
+    assert not glob.glob(f"{target}/date=*/*.json") or spark.read.text(f"{target}/date=*").count() == 0
 
 
 def test_ordered_export_files_are_in_vehicle_order(spark, small_dir, tmp_out):

@@ -47,3 +47,13 @@ def test_pseudonymized_trips_are_coarse_and_unlinkable(spark):
     other = tr.pseudonymize_clean(df, "secret-b").first()
     assert r.trip_id != other.trip_id and "v1" not in r.trip_id
     assert tr.pseudonymize_raw(df.drop("duration_s", "speed_kmh"), "s").select(F.countDistinct("trip_id")).first()[0] == 2
+    plan = tr.pseudonymize_clean(df, "secret-a")._jdf.queryExecution().toString()
+    assert "salt" in plan and "secret-a" not in plan
+
+
+def test_a_period_with_open_and_closed_ends(spark):
+    days = [datetime(2026, 6, day) for day in (1, 2, 3)]
+    df = spark.createDataFrame([(d,) for d in [*days, None]], "start_ts timestamp_ntz")
+    found = {c: [r[0].day for r in tr.within_period(df, days[0], days[2], c).sort("start_ts").collect()] for c in ("both", "start", "end", "neither")}
+    assert found == {"both": [1, 2, 3], "start": [1, 2], "end": [2, 3], "neither": [2]}
+    assert tr.within_period(df, end=days[1]).count() == 2 and tr.within_period(df).count() == 4
