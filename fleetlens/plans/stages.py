@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fleetlens.config import Settings
 from fleetlens.operators import history as hist
@@ -54,9 +54,10 @@ def available(spark: SparkSession, root: str, settings: Settings = Settings()) -
     return tr.without_long_trips(routed(spark, root, settings), settings)
 
 
-def public_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Published trips, each trip once (rows sharing a ``trip_id`` are copies)."""
-    return read_table(spark, root, "public_trips").dropDuplicates(["trip_id"])
+def public_trips(spark: SparkSession, root: str, wanted: Column | None = None) -> DataFrame:
+    """Published trips, or those ``wanted``, each trip once (rows sharing a ``trip_id`` are copies)."""
+    trips = read_table(spark, root, "public_trips")
+    return (trips if wanted is None else trips.where(wanted)).dropDuplicates(["trip_id"])
 
 
 def materialize(df: DataFrame) -> DataFrame:
