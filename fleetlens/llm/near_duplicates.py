@@ -5,7 +5,9 @@ with their occurrence number; each of ``SKETCHES`` hash functions picks the two
 least of them, and their text order is part of the sketch, so documents meet if
 they share passages in the same order. Documents that share a sketch are aligned:
 common runs are matched within the band that the threshold allows, and the longest
-chain of them in order gives the similarity, common runs / all runs.
+chain of them in order is the alignment. Texts are similar if it has at least
+``SIMILARITY`` of all runs, or if at least ``SAME_WORDS`` of the longer text's words keep
+their place in it: words changed here and there break many runs, but few words.
 
 Equal texts are one text from the start. In a bucket of up to ``ALL_PAIRS``
 texts, all are compared. A larger one, such as a page with thousands of edited
@@ -13,7 +15,7 @@ copies, is cut by a second sketch, and all texts of a small part are compared. E
 is also compared with the bucket's most typical one and, in a large part, with the next
 in the order of its other sketches, so work grows with the number of texts. Texts of
 large buckets that are still in different classes are then joined on their rarest runs,
-of which any two similar texts share one.
+of which any two texts with ``SIMILARITY`` of their runs in common share one.
 """
 
 from __future__ import annotations
@@ -33,7 +35,8 @@ from fleetlens.llm.worker_tables import release_tables
 
 SHINGLE = 5
 SIMILARITY = 0.8
-SKETCHES = 10
+SAME_WORDS = 0.85
+SKETCHES = 16
 ALL_PAIRS = 8
 PART_TEXTS = 1000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -128,14 +131,15 @@ def _sketch(docs: DataFrame) -> DataFrame:
 
 
 def _in_parts(many: DataFrame) -> DataFrame:
-    """Add ``cut``, a further sketch, and ``part``, by which buckets of more than ``PART_TEXTS`` texts are dealt out if that sketch doesn't split them."""
-    cut = F.element_at("sketches", (F.col("nth") + 1) % SKETCHES + 1)
-    return many.withColumn("cut", cut).withColumn("part", F.pmod(F.xxhash64("doc"), F.ceil(F.col("size") / PART_TEXTS)))
+    """Add ``part``, by which buckets of more than ``PART_TEXTS`` texts are dealt out if the further sketch ``cut`` doesn't split them."""
+    return many.withColumn("part", F.pmod(F.xxhash64("doc"), F.ceil(F.col("size") / PART_TEXTS)))
 
 
 def _candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs ``a < b`` of texts that share a sketch, a number of them that grows with the texts, and the texts of large buckets."""
-    members = texts.select("doc", F.posexplode("sketches").alias("nth", "sketch"), "sketches")
+    # Of the other sketches, only those that cut and sort a large bucket go along.
+    further = [F.element_at("sketches", (F.col("nth") + k) % SKETCHES + 1).alias(name) for k, name in enumerate(("cut", "second", "third"), 1)]
+    members = texts.select("doc", F.posexplode("sketches").alias("nth", "sketch"), "sketches").select("doc", "nth", "sketch", *further)
     sizes = stored(members.groupBy("nth", "sketch").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
     shared = stored(members.join(sizes, ["nth", "sketch"]), "shared-sketches")
     few = shared.where(F.col("size") <= ALL_PAIRS).select("nth", "sketch", "doc")
@@ -145,9 +149,8 @@ def _candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     leaders = many.join(typical, "doc").groupBy("nth", "sketch").agg(F.max_by("doc", F.struct("typical", -F.col("doc"))).alias("b"))
     stars = many.join(leaders, ["nth", "sketch"]).select(F.col("doc").alias("a"), "b")
     # Buckets are cut by further sketches, so that no order spans a whole bucket.
-    turned = [F.element_at("sketches", (F.col("nth") + k) % SKETCHES + 1) for k in (2, 3)]
     cut = Window.partitionBy("nth", "sketch", "cut", "part")
-    near = cut.orderBy(*turned, "doc").rowsBetween(1, ALL_PAIRS - 1)
+    near = cut.orderBy("second", "third", "doc").rowsBetween(1, ALL_PAIRS - 1)
     after = _in_parts(many).select("doc", F.collect_list("doc").over(near).alias("after"), F.count("*").over(cut).alias("size"))
     after = after.withColumn("after", F.when(F.col("size") <= ALL_PAIRS, F.col("after")).otherwise(F.slice("after", 1, 1)))
     sides = after.select(F.col("doc").alias("a"), F.explode("after").alias("b"))
@@ -197,29 +200,76 @@ def _rare_pairs(docs: DataFrame, crowded: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
 
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Common runs of words in the same order / all runs; 0 as soon as it must be under ``SIMILARITY``."""
+def _in_order(values: np.ndarray) -> np.ndarray:
+    """Places of a longest increasing part of ``values``."""
+    if (np.diff(values) > 0).all():
+        return np.arange(len(values))
+    ends, places, before = [], [], []
+    for place, value in enumerate(values.tolist()):
+        k = bisect_left(ends, value)
+        ends[k: k + 1], places[k: k + 1] = [value], [place]
+        before.append(places[k - 1] if k else -1)
+    out = [places[-1]]
+    while before[out[-1]] >= 0:
+        out.append(before[out[-1]])
+    return np.array(out[::-1])
+
+
+def _aligned_runs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Places in ``a`` and ``b`` of the longest chain of common runs in the same order, and the number of runs of both."""
     runs = [labelled(*shingles(w, np.array([0, len(w)]))) for w in (a, b)]
     n = len(runs[0]) + len(runs[1])
     if min(map(len, runs)) < SIMILARITY * max(map(len, runs)):
-        return 0.0
-    common, at, to = np.intersect1d(*runs, return_indices=True)
+        return np.zeros(0, int), np.zeros(0, int), n
+    _, at, to = np.intersect1d(*runs, return_indices=True)
     # At most this many runs may differ, so matches further off their place can't be in a good alignment.
-    band = n * (1 - SIMILARITY) / (1 + SIMILARITY)
-    close = np.abs(at - to) <= band + 1
+    close = np.abs(at - to) <= n * (1 - SIMILARITY) / (1 + SIMILARITY) + 1
     at, to = at[close], to[close]
-    if len(at) < SIMILARITY * (n - len(at)):
+    order = np.argsort(at)
+    at, to = at[order], to[order]
+    chain = _in_order(to)
+    return at[chain], to[chain], n
+
+
+def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
+    """Common runs of words in the same order / all runs; 0 if the lengths alone rule out ``SIMILARITY``."""
+    at, _, n = _aligned_runs(a, b)
+    return len(at) / (n - len(at)) if n else 0.0
+
+
+def _kept_words(a: np.ndarray, b: np.ndarray, at: np.ndarray, to: np.ndarray) -> float:
+    """Words of ``a`` that stand in the same order in ``b`` / words of the longer text.
+
+    The common runs at ``at`` and ``to`` are fixed, and so are the ends of the texts. Between two fixed
+    places, words are compared at the distance of the first one up to the best switch, and at the second's after it.
+    """
+    if not len(at):
         return 0.0
-    to = to[np.argsort(at)]
-    if (np.diff(to) > 0).all():
-        chain = len(to)
-    else:
-        ends: list[int] = []
-        for t in to.tolist():
-            k = bisect_left(ends, t)
-            ends[k: k + 1] = [t]
-        chain = len(ends)
-    return chain / (n - chain)
+    place = np.arange(len(a))
+    gap = np.searchsorted(at, place, "right")
+    left, right = np.append(0, to - at), np.append(to - at, len(b) - len(a))
+    begin, end = np.append(0, at), np.append(at, len(a))
+
+    def equal(distance: np.ndarray) -> np.ndarray:
+        other = place + distance[gap]
+        inside = (other >= 0) & (other < len(b))
+        return np.append(0, np.cumsum(inside & (a == b[np.where(inside, other, 0)])))
+
+    first, second = equal(left), equal(right)
+    # A way that is shorter in b leaves so many words of a without a partner.
+    lost = np.maximum(left - right, 0)
+    best = second[end] - second[np.minimum(begin + lost, end)]
+    after = place + 1 + lost[gap]
+    fits = after <= end[gap]
+    gap, after = gap[fits], after[fits]
+    np.maximum.at(best, gap, first[place[fits] + 1] - first[begin[gap]] + second[end[gap]] - second[after])
+    return float(best.sum()) / max(len(a), len(b))
+
+
+def near(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two texts share ``SIMILARITY`` of their runs, or ``SAME_WORDS`` of their words, in the same order."""
+    at, to, n = _aligned_runs(a, b)
+    return len(at) >= SIMILARITY * (n - len(at)) or _kept_words(a, b, at, to) >= SAME_WORDS
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -239,7 +289,7 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         release_tables()
         for batch in bounded(batches, ["wa", "wb"], 1 << 20):
             rows = zip(batch.column("wa").to_pylist(), batch.column("wb").to_pylist())
-            good = [aligned_similarity(*(np.frombuffer(x, "<u4").astype(np.uint64) for x in row)) >= SIMILARITY for row in rows]
+            good = [near(*(np.frombuffer(x, "<u4").astype(np.uint64) for x in row)) for row in rows]
             yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(good, pa.bool_())) for c in ("a", "b")], ["a", "b"])
 
     # Written, so that no task runs both Python steps at once and the words are made once for both sides.

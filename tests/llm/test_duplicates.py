@@ -89,6 +89,11 @@ def similarity(a: list[str], b: list[str]) -> float:
     return len(runs[0] & runs[1]) / len(runs[0] | runs[1])
 
 
+def alike(a: list[str], b: list[str]) -> bool:
+    shared = similarity(a, b)
+    return shared >= 0.8 or shared > 0 and edits(a, b) <= 0.15 * max(len(a), len(b))
+
+
 def test_near_duplicates_against_all_pairs(spark):
     rng = random.Random(4)
     words = [f"w{k}" for k in range(5000)]
@@ -104,7 +109,7 @@ def test_near_duplicates_against_all_pairs(spark):
     rng.shuffle(texts)
     docs = [(k, " ".join(t), "k", -1, "f") for k, t in enumerate(texts)]
     docs += [(500, docs[3][1].upper(), "k", -1, "f"), (501, None, "k", -1, "f"), (502, "", "k", -1, "f"), (503, "one two", "k", -1, "f"), (504, "One, two", "k", -1, "f"), (None, "x", "k", 1, "f"), docs[0]]
-    links = [(a, b) for a in range(len(texts)) for b in range(a) if similarity(texts[a], texts[b]) >= 0.8] + [(3, 500), (501, 502), (503, 504)]
+    links = [(a, b) for a in range(len(texts)) for b in range(a) if alike(texts[a], texts[b])] + [(3, 500), (501, 502), (503, 504)]
     want = grouped(links, [d[0] for d in docs if d[0] is not None])
     found = near_duplicates.near_duplicate_classes(spark.createDataFrame(docs, DOCS)).collect()
     assert len(found) == len(docs) - 1 and {r.doc_id: r.class_id for r in found} == want
@@ -135,7 +140,7 @@ def test_similar_pages_of_a_large_template_meet(spark):
 
 
 def test_copies_of_one_page_are_sorted_in_parts(spark):
-    many = spark.range(20_000).select(F.col("id").alias("doc"), F.lit(0).alias("nth"), F.lit(5).alias("sketch"), F.array(*map(F.lit, range(10))).alias("sketches"), F.lit(20_000).alias("size"))
+    many = spark.range(20_000).select(F.col("id").alias("doc"), F.lit(0).alias("nth"), F.lit(5).alias("sketch"), F.lit(7).alias("cut"), F.lit(20_000).alias("size"))
     sizes = [r["count"] for r in near_duplicates._in_parts(many).groupBy("nth", "sketch", "cut", "part").count().collect()]
     assert sum(sizes) == 20_000 and max(sizes) < 1500
 
@@ -155,3 +160,39 @@ def test_similarity_counts_runs_in_order():
     b[50] = 999
     assert near_duplicates.aligned_similarity(a, b) == pytest.approx(191 / 201)
     assert near_duplicates.aligned_similarity(a, np.concatenate([a[100:], a[:100]])) < 0.8
+
+
+def test_kept_words_against_edit_distance():
+    rng = random.Random(7)
+    for _ in range(300):
+        own = [rng.randrange(rng.choice((30, 5000))) for _ in range(rng.randrange(20, 120))]
+        copy = list(own)
+        for _ in range(rng.randrange(len(own) // 5)):
+            at = rng.randrange(len(copy))
+            copy[at: at + rng.randrange(2)] = [rng.randrange(5000)] * rng.randrange(2)
+        a, b = (np.array(t, np.uint64) for t in (own, copy))
+        found = near_duplicates._kept_words(a, b, *near_duplicates._aligned_runs(a, b)[:2]) * max(len(a), len(b))
+        # Never more than the longest common sequence, and hardly less than an edit alignment keeps.
+        row = [0] * (len(copy) + 1)
+        for x in own:
+            now = [0]
+            for j, y in enumerate(copy, 1):
+                now.append(row[j - 1] + 1 if x == y else max(row[j], now[-1]))
+            row = now
+        assert found <= row[-1] + 1e-6
+        if edits(own, copy) <= 0.05 * len(own):
+            assert found >= 0.9 * max(len(a), len(b))
+
+
+def test_texts_with_a_twentieth_of_their_words_changed_are_one_class(spark):
+    rng = random.Random(8)
+    texts = []
+    for k in range(60):
+        own = [f"w{rng.randrange(5000)}" for _ in range(400)]
+        copy = list(own)
+        for at in rng.sample(range(400), 20):
+            copy[at] = "new"
+        texts += [own, copy]
+    docs = spark.createDataFrame([(k, " ".join(t), "", 0, "") for k, t in enumerate(texts)], DOCS)
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert found == {k: k - k % 2 for k in range(120)}
