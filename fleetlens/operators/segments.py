@@ -25,9 +25,9 @@ SEGMENT_COLUMNS = ["obs_id", "vehicle_id", "provider_id", "start_ts", "end_ts",
 def build_segments(obs: DataFrame, settings: Settings = Settings(), extra_key: tuple[str, ...] = ()) -> DataFrame:
     """Pair each sighting with the same vehicle's next one; the last has none.
 
-    ``extra_key`` splits histories further (for example by export day).
+    ``extra_key`` splits histories further into short spans of time (for example by export day).
     """
-    n = with_neighbors(obs, [*KEY, *extra_key], ORDER, ["lat", "lon"], chunk_hours=settings.chunk_hours, prev=None)
+    n = with_neighbors(obs, [*KEY, *extra_key], ORDER, ["lat", "lon"], chunk_hours=None if extra_key else settings.chunk_hours, prev=None)
     return (n.filter(F.col("_next").isNotNull())
             .select("obs_id", "vehicle_id", "provider_id", *extra_key,
                     F.col("ts").alias("start_ts"), F.col("_next.ts").alias("end_ts"),

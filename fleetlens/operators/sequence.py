@@ -22,15 +22,20 @@ CHUNK = "_chunk"
 
 
 def with_neighbors(df: DataFrame, key: list[str], order: list[str], carry: list[str],
-                   ts: str = "ts", chunk_hours: int = 6, prev: str | None = "_prev",
+                   ts: str = "ts", chunk_hours: int | None = 72, prev: str | None = "_prev",
                    next: str | None = "_next") -> DataFrame:
     """Add struct columns ``prev`` and ``next`` holding ``order + carry`` of the
     neighbouring rows of the same ``key`` in ``order``; NULL at the ends.
 
     ``order`` must start with ``ts`` (chunks are spans of ``ts``) and be unique per key.
+    Chunks should be long enough to hold many rows of a usual vehicle, as boundary rows are
+    shuffled twice. ``None`` does without them, for a ``key`` that bounds the time itself.
     """
     fields = list(dict.fromkeys(order + carry))
     row = F.struct(*[F.col(c) for c in fields])
+    wk = Window.partitionBy(*key).orderBy(*order)
+    if chunk_hours is None:
+        return df.select("*", *[f(row).over(wk).alias(name) for f, name in ((F.lag, prev), (F.lead, next)) if name])
     rows = df.withColumn(CHUNK, F.floor(day_hour_index(ts) / F.lit(chunk_hours)))
     w = Window.partitionBy(*key, CHUNK).orderBy(*order)
     p = prev or "_p_tmp"
@@ -38,7 +43,6 @@ def with_neighbors(df: DataFrame, key: list[str], order: list[str], carry: list[
     x = rows.withColumn(p, F.lag(row).over(w)).withColumn(n, F.lead(row).over(w))
     edge = F.col(p).isNull() | F.col(n).isNull()
     inner = x.filter(~edge)
-    wk = Window.partitionBy(*key).orderBy(*order)
     fixed = x.filter(edge).withColumn(p, F.coalesce(F.col(p), F.lag(row).over(wk))) \
         .withColumn(n, F.coalesce(F.col(n), F.lead(row).over(wk)))
     out = inner.unionByName(fixed).drop(CHUNK)

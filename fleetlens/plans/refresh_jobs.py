@@ -82,7 +82,7 @@ def refresh_job(spark: SparkSession, tables: str, target: str, settings: Setting
         rows = rows.select(*STAGES[stage].names)
         if before:
             rows = rows.unionByName(read_run(spark, before[-1], stage).join(changed, VEHICLE, "left_anti").select(*STAGES[stage].names))
-        files.write_stage_csv(rows, f"{folder}/{stage}")
+        files.write_stage_csv(rows, f"{folder}/{stage}", compression="gzip")
         rows = read_run(spark, folder, stage)
         return rows.join(changed, VEHICLE, "left_semi").select(rows.columns) if before else rows
 

@@ -27,9 +27,9 @@ def _flat(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_stage_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_stage_csv(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> None:
     """Write a pipeline stage as CSV with a header; nested columns become JSON text."""
-    _flat(df).write.mode(mode).options(**CSV_WRITE).csv(path)
+    _flat(df).write.mode(mode).options(**CSV_WRITE, compression=compression).csv(path)
 
 
 def read_stage_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
