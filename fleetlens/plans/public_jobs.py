@@ -201,9 +201,11 @@ def zone_parked_availability(spark: SparkSession, root: str, avail: DataFrame |
     if n == 0:
         return located.limit(0).select(F.col("start_ts").alias("tick_ts"), "zone_id",
                                        F.lit(0).cast("long").alias("n_vehicles"))
-    active = occ.covered_ticks(located, t0, n, occ.HOUR_US, closed_end=False)
-    counts = (active.select("k", "zone_id", "provider_id", "vehicle_id").distinct()
-              .groupBy("k", "zone_id").agg(F.count(F.lit(1)).alias("n_vehicles")))
+    changes = occ.fleet_changes(located, t0, n, occ.HOUR_US, False, ("zone_id", "provider_id", "vehicle_id"), ["zone_id"])
+    in_order = Window.partitionBy("zone_id").orderBy("k")
+    # A number of vehicles holds until the zone's next change; after its last one there are none.
+    counts = (changes.select("zone_id", "k", F.sum("change").over(in_order).alias("n_vehicles"), F.lead("k").over(in_order).alias("next"))
+              .where("n_vehicles > 0").withColumn("k", F.explode(F.sequence("k", F.col("next") - 1))))
     return counts.select(occ.tick_ts(t0, F.col("k"), occ.HOUR_US).alias("tick_ts"), "zone_id", "n_vehicles")
 
 
