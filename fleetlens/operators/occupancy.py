@@ -5,8 +5,7 @@ strictly before the second-latest start (ties count as separate rows). Vehicles
 counted by events: the intervals of a vehicle are cut to what its earlier ones don't
 cover, each adds one at its first instant and takes one off after its last, and a
 running sum gives the number at every instant. Work grows with the intervals, not
-with vehicles times instants. Only jobs that need the rows themselves at each instant
-expand intervals (``covered_ticks``).
+with vehicles times instants.
 """
 
 from __future__ import annotations
@@ -69,12 +68,10 @@ def _tick_range(t0, n_ticks: int, step_us: int, closed_end: bool, start: str, en
     return first, last, F.col(start).isNotNull() & F.col(end).isNotNull() & (first <= last)
 
 
-def covered_ticks(df: DataFrame, t0, n_ticks: int, step_us: int, closed_end: bool,
-                  start: str = "start_ts", end: str = "end_ts") -> DataFrame:
-    """Explode each row into the tick numbers ``k`` with ``start <= t_k`` and
-    ``t_k <= end`` (closed) or ``t_k < end`` (open). Rows with a NULL end cover none."""
-    first, last, ok = _tick_range(t0, n_ticks, step_us, closed_end, start, end)
-    return df.withColumn("k", F.explode(F.when(ok, F.sequence(first, last))))
+def tick_spans(df: DataFrame, t0, n_ticks: int, step_us: int, closed_end: bool) -> DataFrame:
+    """The rows that cover a tick, with the numbers of the ``first`` and the ``last`` one."""
+    first, last, ok = _tick_range(t0, n_ticks, step_us, closed_end, "start_ts", "end_ts")
+    return df.where(ok).withColumns({"first": first, "last": last})
 
 
 def fleet_changes(intervals: DataFrame, t0, n_ticks: int, step_us: int, closed_end: bool,
