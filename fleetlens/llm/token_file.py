@@ -3,7 +3,7 @@
 ``write_token_file`` encodes texts and writes their ids in ascending order of
 document id; ``read_token_file`` reads them back. A file is a Parquet folder of
 segments, so any store that Spark writes to will do. A segment's ``payload``
-holds whole documents, about a million ids at a time:
+holds whole documents, about 260,000 ids at a time:
 
 * the ids are cut into blocks of 256 (the last one is filled up with its last id);
 * each block keeps its minimum and subtracts it from its ids;
@@ -33,7 +33,7 @@ from fleetlens.llm.worker_tables import table_for
 
 BLOCK = 256
 PERCENTILE = 95
-SEGMENT_IDS = 1 << 20
+SEGMENT_IDS = 1 << 18
 MAGIC = b"PFR1"
 SEGMENTS = "part int, first_id long, n_ids long, doc_ids array<long>, lengths array<long>, payload binary"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
