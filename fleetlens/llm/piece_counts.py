@@ -55,8 +55,9 @@ class PieceCounter:
         # A node without children is a whole piece: reaching it takes that piece and leads back to the root, so it needs no row.
         row = (np.cumsum([bool(c) for c in children]) - 1).tolist()
         rows = row[-1] + 1
-        self.next = np.zeros((rows, 256), np.int32)
-        self.taken = np.zeros((rows, 256), np.uint16)
+        # The tables are large: their numbers take no more bytes than needed. No step takes more pieces than the longest piece has bytes.
+        self.next = np.zeros((rows, 256), np.min_scalar_type(rows))
+        self.taken = np.zeros((rows, 256), np.min_scalar_type(max(map(len, pieces), default=1)))
         self.left = np.zeros(rows, np.int64)
         link, taken, level = np.zeros(rows, np.int64), np.zeros(rows, np.int64), [0]
         while level:

@@ -19,7 +19,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -124,9 +124,12 @@ class WordEncoder:
     Latin small letters then go straight to the tokenizer's model if that gives the
     same ids. Any other tokenizer, and a text with one of the tokenizer's special
     strings, gets the text whole.
+
+    Words are kept for later texts. Once there are ``MOST_WORDS``, those that came up
+    in one batch only, most of them by far, make room.
     """
 
-    MOST_WORDS = 750_000
+    MOST_WORDS = 500_000
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -147,7 +150,10 @@ class WordEncoder:
             spare += not shown
         trial = ["end", "straße", "éaux", "ætherisch", "internationalisierung"]
         self.direct = self.by_word and self._encode(trial) == [self._from_model(w) for w in trial]
-        self._forget()
+        self.known: dict[str, int] = {}
+        self.ends = np.zeros(1, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+        self.again = np.zeros(0, bool)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -163,33 +169,46 @@ class WordEncoder:
             return self._encode(words)
         marks = dict(zip((",", "."), self._encode([",", "."])))
         out: list[list[int] | None] = []
+        tokenize = self.model.tokenize
         for word in words:
             mark = marks.get(word[-1:])
             letters = word[:-1] if mark else word
-            if letters.isalpha() and letters.islower() and max(letters) < "\u0250":
-                out.append(self._from_model(letters) + (mark or []))
-            else:
+            if not letters.isalpha() or not letters.islower():
                 out.append(None)
+            elif letters.isascii():
+                ids = [t.id for t in tokenize(letters)]
+                out.append(ids + mark if mark else ids)
+            else:
+                out.append(self._from_model(letters) + (mark or []) if max(letters) < "\u0250" else None)
         rest = iter(self._encode([w for w, ids in zip(words, out) if ids is None]))
         return [next(rest) if ids is None else ids for ids in out]
 
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ends = np.zeros(1, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+    def _make_room(self) -> None:
+        """Forget the words that no later batch used, or all if too many would stay."""
+        kept = self.again if 2 * self.again.sum() <= self.MOST_WORDS else np.zeros(len(self.again), bool)
+        lengths = np.diff(self.ends)
+        self.ids = self.ids[np.repeat(kept, lengths)]
+        self.ends = np.concatenate([[0], np.cumsum(lengths[kept])])
+        # Words stand in the order of their places.
+        self.known = {w: place for place, w in enumerate(compress(self.known, kept.tolist()))}
+        self.again = np.zeros(len(self.known), bool)
 
     def _numbers(self, words: list[str]) -> np.ndarray:
         """The place of each distinct word in the store of known words."""
         if len(self.known) > self.MOST_WORDS:
-            self._forget()
+            self._make_room()
+        before = len(self.known)
         new = [w for w in words if w not in self.known]
         if new:
             found = self._words(new)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.known.update(zip(new, range(before, before + len(new))))
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())])
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        places = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        self.again = np.concatenate([self.again, np.zeros(len(new), bool)])
+        self.again[places[places < before]] = True
+        return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has."""
@@ -201,8 +220,8 @@ class WordEncoder:
             return np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum()), lengths
         split = pc.split_pattern(pc.replace_substring(pc.ascii_lower(texts) if self.no_case else texts, "\n", " "), " ")
         words = split.flatten().dictionary_encode()
-        place = self._numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        first, count = self.ends[place], self.ends[place + 1] - self.ends[place]
+        place, word = self._numbers(words.dictionary.to_pylist()), words.indices.to_numpy()
+        first, count = self.ends[place][word], (self.ends[place + 1] - self.ends[place])[word]
         after = np.cumsum(count)
         ids = self.ids[np.repeat(first - after + count, count) + np.arange(after[-1])]
         borders = split.offsets.to_numpy() - split.offsets[0].as_py()
@@ -232,7 +251,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1
             held.clear()
             return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(row, schema)], schema=schema)
 
-        for batch in bounded(batches, "text", 4 << 20):
+        for batch in bounded(batches, "text", 2 << 20):
             ids, lengths = encoder.encode(plain_text(batch.column("text")))
             ended = np.full(len(ids) + len(lengths), end_id, np.uint32)
             ended[np.arange(len(ids)) + np.repeat(np.arange(len(lengths)), lengths)] = ids

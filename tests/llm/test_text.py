@@ -51,6 +51,20 @@ def test_token_file_holds_the_tokenizers_ids(spark, tmp_out, name):
     assert token_file.read_token_file(spark, f"{tmp_out}/none").count() == 0
 
 
+def test_encoder_makes_room_for_new_words_and_keeps_those_in_use(monkeypatch):
+    monkeypatch.setattr(token_file.WordEncoder, "MOST_WORDS", 40)
+    encoder, fresh, asked = token_file.WordEncoder(tokenizer("word_bpe_49k.json")), token_file.WordEncoder(tokenizer("word_bpe_49k.json")), []
+    words = encoder._words
+    monkeypatch.setattr(encoder, "_words", lambda new: asked.extend(new) or words(new))
+    for k in range(30):
+        text = "the cat, " + " ".join("abcdefghij"[int(d)] * (k + 2) for d in "0123456789")
+        ids, lengths = encoder.encode(pa.array([text, "the"], pa.large_string()))
+        whole = fresh.tokenizer.encode(text + " the", add_special_tokens=False).ids
+        assert ids.tolist() == whole and lengths.tolist() == [len(whole) - 1, 1]
+        assert len(encoder.known) <= 40 + 12
+    assert asked.count("the") == asked.count("cat,") == 1
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(1)
     parts = {"xa": ["ka", "lo", "mi", "ra"], "xb": ["sch", "ung", "ein", "ver"], "xc": ["éa", "oux", "ñi", "çon"]}
@@ -96,6 +110,14 @@ def test_no_benchmark_hits_nothing(spark):
     assert decontamination.contamination(docs(spark, []), empty).count() == 0
 
 
+def test_piece_tables_are_as_small_as_their_numbers_allow():
+    counter = piece_counts.PieceCounter([b"the", b" the", b" cat"])
+    assert counter.next.nbytes == counter.taken.nbytes == 256 * len(counter.next)
+    # One piece of 300 bytes, after which its first 299 count one by one.
+    counter = piece_counts.PieceCounter([b"a" * 300])
+    assert counter.count(pa.array(["a" * 299, "a" * 300, "a" * 299 + "b"])).tolist() == [300, 2, 301]
+
+
 def test_piece_counts_against_greedy_matching(spark):
     path = tokenizer("byte_bpe_50k.tiktoken")
     pieces = {*piece_counts.read_ranks(path), *(bytes([b]) for b in range(256))}
