@@ -31,11 +31,19 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which differs from row to row: ``doc_id`` if that does, so that no text has to be copied."""
+    loose = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null")
+    if loose.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id").cast("long"))
+    # New numbers are written once, as they could differ in a second run.
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one row of each class of near-duplicates: the one with the least ``doc_id``, or any if none has one."""
     small_batches(spark)
-    # Ids may repeat or be missing. The rows' own numbers are written once, as they could differ in a second run.
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    rows = numbered(docs)
     classes = near_duplicates.near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
     classes = stored(classes.join(rows.select("_row", "doc_id"), "_row"), "document-classes")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]

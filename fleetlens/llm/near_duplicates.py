@@ -135,11 +135,17 @@ def _in_parts(many: DataFrame) -> DataFrame:
     return many.withColumn("part", F.pmod(F.xxhash64("doc"), F.ceil(F.col("size") / PART_TEXTS)))
 
 
+def _with_further_sketches(many: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the sketches that cut and sort a large bucket; most texts are in none, so these don't go along with all sketches."""
+    further = [F.element_at("sketches", (F.col("nth") + k) % SKETCHES + 1).alias(name) for k, name in enumerate(("cut", "second", "third"), 1)]
+    # Texts with the same id are told apart by the sketch itself.
+    own = F.element_at("sketches", F.col("nth") + 1) == F.col("sketch")
+    return many.distinct().join(texts.select("doc", "sketches"), "doc").where(own).select("doc", "nth", "sketch", "size", *further)
+
+
 def _candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs ``a < b`` of texts that share a sketch, a number of them that grows with the texts, and the texts of large buckets."""
-    # Of the other sketches, only those that cut and sort a large bucket go along.
-    further = [F.element_at("sketches", (F.col("nth") + k) % SKETCHES + 1).alias(name) for k, name in enumerate(("cut", "second", "third"), 1)]
-    members = texts.select("doc", F.posexplode("sketches").alias("nth", "sketch"), "sketches").select("doc", "nth", "sketch", *further)
+    members = texts.select("doc", F.posexplode("sketches").alias("nth", "sketch"))
     sizes = stored(members.groupBy("nth", "sketch").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
     shared = stored(members.join(sizes, ["nth", "sketch"]), "shared-sketches")
     few = shared.where(F.col("size") <= ALL_PAIRS).select("nth", "sketch", "doc")
@@ -151,7 +157,7 @@ def _candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     # Buckets are cut by further sketches, so that no order spans a whole bucket.
     cut = Window.partitionBy("nth", "sketch", "cut", "part")
     near = cut.orderBy("second", "third", "doc").rowsBetween(1, ALL_PAIRS - 1)
-    after = _in_parts(many).select("doc", F.collect_list("doc").over(near).alias("after"), F.count("*").over(cut).alias("size"))
+    after = _in_parts(_with_further_sketches(many, texts)).select("doc", F.collect_list("doc").over(near).alias("after"), F.count("*").over(cut).alias("size"))
     after = after.withColumn("after", F.when(F.col("size") <= ALL_PAIRS, F.col("after")).otherwise(F.slice("after", 1, 1)))
     sides = after.select(F.col("doc").alias("a"), F.explode("after").alias("b"))
     pairs = pairs.union(stars).union(sides).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

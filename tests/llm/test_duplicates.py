@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetlens.llm import line_dedup, near_duplicates
-from fleetlens.llm.components import components
+from fleetlens.llm.components import components, stored
 
 # All texts are made up for these tests.
 DOCS = "doc_id long, text string, key string, id long, first string"
@@ -153,6 +153,21 @@ def test_one_row_of_each_class_is_kept(spark):
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == [("One two three!", 3), ("eight", 8), ("four five", None), ("seven", 8), ("six", None)]
 
 
+def test_texts_with_ids_of_their_own_are_not_copied(spark, monkeypatch):
+    written = []
+
+    def noted(table, purpose):
+        written.append(table.columns)
+        return stored(table, purpose)
+
+    for module in (corpus_pipeline, near_duplicates):
+        monkeypatch.setattr(module, "stored", noted)
+    docs = spark.createDataFrame([(7, "one two three", "k", -1, "f"), (3, "One two three!", "k", -1, "f"), (8, "seven", "k", -1, "f")], DOCS)
+    kept = corpus_pipeline.first_of_near_duplicates(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(3, "One two three!"), (8, "seven")]
+    assert written and not [columns for columns in written if "text" in columns]
+
+
 def test_similarity_counts_runs_in_order():
     a = np.arange(200, dtype=np.uint64)
     assert near_duplicates.aligned_similarity(a, a) == 1
