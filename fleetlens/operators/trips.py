@@ -80,7 +80,10 @@ def within_period(df: DataFrame, start: datetime | None = None, end: datetime |
 def plausible_trips(routed: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The fused cleaning filter: trips in the city box, at most a day long, after
     the study start, longer than the minimum distance and slower than the maximum
-    speed, not starting in the dropped hours."""
+    speed, not starting in the dropped hours.
+
+    A plain conjunction, so that all but the distance and speed conditions are
+    tested before routes are attached."""
     t = trip_metrics(routed)
     keep = ((F.col("mode") == "trip")
             & in_box(("start", "end"), settings.city_box)
@@ -89,7 +92,7 @@ def plausible_trips(routed: DataFrame, settings: Settings = Settings()) -> DataF
             & (F.col("distance_m") > F.lit(settings.min_distance_m))
             & (F.col("speed_kmh") < F.lit(settings.max_speed_kmh))
             & ~F.hour("start_ts").isin(list(settings.dropped_start_hours)))
-    return t.filter(F.coalesce(keep, F.lit(False)))
+    return t.filter(keep)
 
 
 def drop_last_trip(trips: DataFrame) -> DataFrame:
