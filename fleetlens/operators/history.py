@@ -61,27 +61,26 @@ def compact_observations(obs: DataFrame, settings: Settings = Settings()) -> Dat
     return compaction_flags(obs, settings).filter("keep").select(*obs.columns)
 
 
-def advance_compaction(held: DataFrame, new: DataFrame, idle_days: int, settings: Settings = Settings()) -> DataFrame:
+def advance_compaction(held: DataFrame, new: DataFrame, newest: str | None, idle_days: int, settings: Settings = Settings()) -> DataFrame:
     """Compact the next sightings of a history that arrives in parts.
 
-    ``held`` has the newest row of each vehicle so far and whether it ``bounds`` a move.
+    ``held`` has the newest row of each vehicle so far and whether it ``bounds`` a move; ``newest`` is the latest time in ``new``.
     The result has the rows that are kept: a row is final once the vehicle's next one
     is known, and the newest are ``open``, to be held for the next part. Vehicles not seen for
     ``idle_days`` are no longer held. If such a vehicle comes back, both ends of the
     gap are kept, which ``compact_observations`` of the kept rows mends. A vehicle with
     a ``late`` row got sightings from before its held one, so its kept rows are not reliable.
     """
-    def horizon(rows: DataFrame) -> Column:
-        newest = rows.agg(F.max("ts").cast("string")).first()[0]
-        return F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(idle_days)} DAYS")
-
-    rows = held.select(*OBS_COLUMNS, "bounds").unionByName(new.select(*OBS_COLUMNS, F.lit(None).cast("boolean").alias("bounds")))
+    before = F.lit(held.agg(F.max("ts").cast("string")).first()[0]).cast("timestamp_ntz")
+    idle = F.expr(f"INTERVAL {int(idle_days)} DAYS")
+    # New rows first: Spark then plans both uses of the rows alike when none are held, and reads and shuffles them once.
+    rows = new.select(*OBS_COLUMNS, F.lit(None).cast("boolean").alias("bounds")).unionByName(held.select(*OBS_COLUMNS, "bounds"))
     n = with_neighbors(rows, KEY, ORDER, ["lat", "lon"], chunk_hours=settings.chunk_hours)
     first, last = F.col("_prev").isNull(), F.col("_next").isNull()
     from_prev, from_next = [(F.col(f"{side}.lat") != F.col("lat")) | (F.col(f"{side}.lon") != F.col("lon")) for side in ("_prev", "_next")]
-    late = F.when(F.col("bounds").isNotNull(), ~first).otherwise(first & F.coalesce(F.col("ts") < horizon(held), F.lit(False)))
+    late = F.when(F.col("bounds").isNotNull(), ~first).otherwise(first & F.coalesce(F.col("ts") < before - idle, F.lit(False)))
     n = n.select(*OBS_COLUMNS, F.coalesce("bounds", first | from_prev).alias("bounds"), late.alias("late"),
-                 (last & (F.col("ts") >= horizon(rows))).alias("open"), (last | from_next).alias("_ends"))
+                 (last & (F.col("ts") >= F.greatest(before, F.lit(newest).cast("timestamp_ntz")) - idle)).alias("open"), (last | from_next).alias("_ends"))
     return n.where("bounds or _ends or late").drop("_ends")
 
 

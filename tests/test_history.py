@@ -113,3 +113,24 @@ def test_daily_export_cuts_the_day_before_pairing(spark):
             (3, "1", 0, day + timedelta(hours=2), 52.6, 13.5), (4, "1", 0, day + timedelta(days=1), 52.6, 13.5)]
     out = seg.daily_export(obs(spark, rows), day + timedelta(days=1), Settings()).orderBy("obs_id").collect()
     assert [(r.obs_id, r.mode, r.duration_s) for r in out] == [(2, "trip", 3600.0)]
+
+
+def physical_plan(df):
+    """The plan as it is before any stage has run."""
+    spark, name = df.sparkSession, "spark.sql.adaptive.enabled"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "false")
+        return df.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_the_first_part_of_a_history_is_shuffled_once(spark, tmp_out):
+    sample(spark).write.parquet(f"{tmp_out}/rows")
+    held = spark.createDataFrame([], OBSERVATIONS).withColumn("bounds", F.lit(True))
+    newest = str(T0 + timedelta(minutes=36))
+    kept = hist.advance_compaction(held, spark.read.parquet(f"{tmp_out}/rows"), newest, 30)
+    assert physical_plan(kept).count("Scan parquet") == 1
+    assert {r.obs_id for r in kept.collect()} == {r.obs_id for r in hist.compact_observations(sample(spark)).collect()}
+    assert hist.advance_compaction(held, held, None, 30).count() == 0
