provider_comparison: shuffle and sort sightings without a second copy of their columns

Symptom: pairing each sighting with the one before and after it shuffled far more than the table holds, in every job that compacts histories or infers segments.
Evidence: the window functions were given a struct of the row. Spark builds it ahead of the shuffle, so time, id and position travelled twice, and it ran two windows one after the other.
Fix: take the neighbour's fields one by one and build the struct afterwards. One window now gives both neighbours.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1186 -> 1044 s, shuffle 6.74 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 5721 -> 4425 s, shuffle 42.41 -> 30.98 GB, spill 1.76 -> 0.13 GB, read 5.62 -> 5.62 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 1221 -> 988 s, shuffle 6.89 -> 5.18 GB, spill 0.04 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -13,7 +13,7 @@ join is needed, and the second window only sees boundary rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.calendar import day_hour_index
@@ -32,19 +32,22 @@ def with_neighbors(df: DataFrame, key: list[str], order: list[str], carry: list[
     shuffled twice. ``None`` does without them, for a ``key`` that bounds the time itself.
     """
     fields = list(dict.fromkeys(order + carry))
-    row = F.struct(*[F.col(c) for c in fields])
+
+    def neighbor(shift, over) -> Column:
+        # Field by field: a struct given to the window would be shuffled and sorted beside the columns that it copies.
+        return F.when(shift(F.lit(True)).over(over), F.struct(*[shift(c).over(over).alias(c) for c in fields]))
+
     wk = Window.partitionBy(*key).orderBy(*order)
     if chunk_hours is None:
-        return df.select("*", *[f(row).over(wk).alias(name) for f, name in ((F.lag, prev), (F.lead, next)) if name])
+        return df.select("*", *[neighbor(f, wk).alias(name) for f, name in ((F.lag, prev), (F.lead, next)) if name])
     rows = df.withColumn(CHUNK, F.floor(day_hour_index(ts) / F.lit(chunk_hours)))
     w = Window.partitionBy(*key, CHUNK).orderBy(*order)
     p = prev or "_p_tmp"
     n = next or "_n_tmp"
-    x = rows.withColumn(p, F.lag(row).over(w)).withColumn(n, F.lead(row).over(w))
+    x = rows.withColumns({p: neighbor(F.lag, w), n: neighbor(F.lead, w)})
     edge = F.col(p).isNull() | F.col(n).isNull()
     inner = x.filter(~edge)
-    fixed = x.filter(edge).withColumn(p, F.coalesce(F.col(p), F.lag(row).over(wk))) \
-        .withColumn(n, F.coalesce(F.col(n), F.lead(row).over(wk)))
+    fixed = x.filter(edge).withColumns({p: F.coalesce(F.col(p), neighbor(F.lag, wk)), n: F.coalesce(F.col(n), neighbor(F.lead, wk))})
     out = inner.unionByName(fixed).drop(CHUNK)
     if not prev:
         out = out.drop(p)

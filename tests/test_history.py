@@ -126,6 +126,24 @@ def physical_plan(df):
         spark.conf.set(name, before)
 
 
+def test_neighbors_of_rows_with_nulls_and_repeated_ids(spark):
+    later = T0 + timedelta(days=9)
+    rows = [(1, "7", 0, T0, None, 13.4), (2, "7", 0, later, 52.5, None), (3, "7", 0, None, 52.5, 13.4), (4, None, 0, T0, 52.5, 13.4),
+            (5, None, 0, later, 52.5, 13.4), (6, "8", None, T0, 52.5, 13.4), (7, "9", 1, T0, 52.5, 13.4), (7, "9", 1, T0, 52.5, 13.4)]
+    found = with_neighbors(obs(spark, rows), hist.KEY, hist.ORDER, ["lat"]).select("obs_id", "_prev", "_next").collect()
+    ids = lambda side: sorted((r.obs_id, r[side] and r[side].obs_id or 0) for r in found)
+    assert ids("_prev") == [(1, 3), (2, 1), (3, 0), (4, 0), (5, 4), (6, 0), (7, 0), (7, 7)]
+    assert ids("_next") == [(1, 2), (2, 0), (3, 1), (4, 5), (5, 0), (6, 0), (7, 0), (7, 7)]
+    # A neighbour whose position is missing is still a neighbour.
+    assert {r.obs_id: r._prev for r in found}[2].lat is None
+
+
+def test_rows_are_shuffled_without_copies_of_their_columns(spark):
+    lines = physical_plan(hist.compaction_flags(sample(spark))).splitlines()
+    under = [lines[i + 1] for i, line in enumerate(lines) if "- Exchange hashpartitioning" in line and "_chunk" in line]
+    assert under and not any("struct(" in line for line in under)
+
+
 def test_the_first_part_of_a_history_is_shuffled_once(spark, tmp_out):
     sample(spark).write.parquet(f"{tmp_out}/rows")
     held = spark.createDataFrame([], OBSERVATIONS).withColumn("bounds", F.lit(True))
