@@ -81,7 +81,7 @@ def ranked_quantiles(df: DataFrame, value: str, by: list[str], qs=(0.25, 0.5, 0.
     gk = F.to_json(F.struct(*[F.col(c) for c in by]), {"ignoreNullFields": "false"}) if by else F.lit("")
     v = df.select(*by, gk.alias("_g"), col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     # Sorted ranges, numbered in place: the id holds the partition and the row's
-    # position in it. Written once so both uses below see the same ranges.
+    # position in it. Written once so all uses below see the same ranges.
     s = (v.withColumn("_t", F.rand(17)).repartitionByRange("_g", "_v", "_t")
          .sortWithinPartitions("_g", "_v", "_t").withColumn("_m", F.monotonically_increasing_id()))
     s = s.withColumn("_part", F.shiftright("_m", 33)) \
@@ -106,7 +106,7 @@ def ranked_quantiles(df: DataFrame, value: str, by: list[str], qs=(0.25, 0.5, 0.
         (F.col("_hi") - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * F.col("_vhi"))
     per = picked.groupBy("_g").agg(*[F.max(F.when(F.col("_k") == i, interp)).alias(nm)
                                      for i, nm in enumerate(names)])
-    keys = v.select("_g", *by).dropDuplicates(["_g"])
+    keys = s.select("_g", *by).dropDuplicates(["_g"])
     return keys.join(per, "_g").drop("_g")
 
 

@@ -2,7 +2,7 @@
 
 import random
 
-from fleetlens.functions.summary import summarize, summarize_ranked
+from fleetlens.functions.summary import ranked_quantiles, summarize, summarize_ranked
 
 
 def interp(vals, q):
@@ -30,3 +30,10 @@ def test_summaries_agree(spark):
         assert a[g].n == b[g].n and a[g].std == b[g].std
     whole = summarize_ranked(df, "v").first()
     assert abs(whole.p50 - interp([v for _, v in rows if v is not None], 0.5)) < 1e-9
+
+
+def test_ranked_quantiles_compute_their_input_once(spark):
+    rows = spark.range(9).selectExpr("if(id < 4, null, id % 2) as g", "cast(id as double) as v")
+    found = ranked_quantiles(rows, "v", ["g"], (0.5,), ("median",))
+    assert "Range (" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.g: r.median for r in found.collect()} == {None: 1.5, 0: 6.0, 1: 6.0}
